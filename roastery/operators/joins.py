@@ -1,0 +1,29 @@
+"""Join helpers that broadcast only sides of a measured size."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# A dimension of up to this many rows is shipped to every task instead of
+# shuffling the fact table.  Catalogue and city tables are far below it; the
+# customer roster grows with the sales and falls back to a shuffled join.
+BROADCAST_MAX_ROWS = 2_000_000
+
+
+def row_count_at_most(df: DataFrame, max_rows: int) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows.
+
+    ``limit`` stops the scan after ``max_rows + 1`` rows, so the check stays
+    cheap even when the table turns out to be large.
+    """
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``df`` marked for broadcast if it has at most ``max_rows`` rows, else unchanged.
+
+    Without the hint, adaptive execution still picks a broadcast when the
+    shuffled side turns out small, and splits skewed partitions otherwise.
+    """
+    return F.broadcast(df) if row_count_at_most(df, max_rows) else df
