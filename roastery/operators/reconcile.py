@@ -20,7 +20,7 @@ from roastery.schemas import MONEY, SALES_COLUMNS
 CATALOGUE_BROADCAST_ROWS = 1_000_000
 
 
-def price_sales(sales: DataFrame, products: DataFrame) -> DataFrame:
+def price_sales(sales: DataFrame, products: DataFrame, products_checked: bool = False) -> DataFrame:
     """Sales with their catalogue product attached (left join, one row per sale).
 
     Adds product_name, product_price, has_product, expected_total (price

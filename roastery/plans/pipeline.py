@@ -30,6 +30,35 @@ from roastery.sources.raw import RawTables, read_raw_tables
 from roastery.sources.tables import store
 
 
+def enrich_sales(sales: DataFrame, lookup: DataFrame, products: DataFrame, dims_checked: bool = False) -> DataFrame:
+    """Current sales repointed to surviving customers, with the customer and
+    the catalogue product attached and amounts repaired.
+
+    ``lookup`` is ``merge.customer_lookup``.  Adds has_customer, has_product,
+    customer_name, city_id, product_name, product_price, expected_total and
+    amount_before; keeps one row per sale.  ``dims_checked`` says the
+    caller already sized both dimension tables (see ``operators.joins``).
+    """
+    people = lookup.select(
+        F.col("source_id"), F.col("customer_id").alias("survivor_id"), "customer_name", "city_id",
+        F.lit(True).alias("has_customer"))
+    if not dims_checked:
+        people = sized_broadcast(people)
+    joined = (
+        sales.join(people, sales["customer_id"] == people["source_id"], "left")
+        .withColumn("customer_id", F.coalesce("survivor_id", "customer_id"))
+        .withColumn("has_customer", F.coalesce("has_customer", F.lit(False)))
+        .drop("source_id", "survivor_id")
+    )
+    return reconcile.price_sales(joined, products, products_checked=dims_checked)
+
+
+def report_rows(enriched: DataFrame, with_before: bool = False) -> DataFrame:
+    """The reporting view's rows out of ``enrich_sales`` output."""
+    extra = ["amount_before"] if with_before else []
+    return enriched.where(F.col("has_customer") & F.col("has_product")).select(*REPORT_COLUMNS, *extra)
+
+
 class SalesPipeline:
     """Lazily built stages over one set of raw tables.
 
@@ -99,16 +128,7 @@ class SalesPipeline:
     # one pass over current sales: repoint, attach customer and product, repair
     @cached_property
     def enriched(self) -> DataFrame:
-        people = sized_broadcast(self.lookup.select(
-            F.col("source_id"), F.col("customer_id").alias("survivor_id"), "customer_name", "city_id",
-            F.lit(True).alias("has_customer")))
-        joined = (
-            self.current.join(people, self.current["customer_id"] == people["source_id"], "left")
-            .withColumn("customer_id", F.coalesce("survivor_id", "customer_id"))
-            .withColumn("has_customer", F.coalesce("has_customer", F.lit(False)))
-            .drop("source_id", "survivor_id")
-        )
-        return reconcile.price_sales(joined, self.products)
+        return enrich_sales(self.current, self.lookup, self.products)
 
     @cached_property
     def clean(self) -> DataFrame:
@@ -117,8 +137,7 @@ class SalesPipeline:
 
     @cached_property
     def report_with_before(self) -> DataFrame:
-        return self.enriched.where(F.col("has_customer") & F.col("has_product")).select(
-            *REPORT_COLUMNS, "amount_before")
+        return report_rows(self.enriched, with_before=True)
 
     @cached_property
     def report(self) -> DataFrame:
