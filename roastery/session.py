@@ -25,8 +25,9 @@ SCALE_SETTINGS = {
 }
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "roastery") -> SparkSession:
-    """Create a session with the settings the jobs expect."""
+def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "roastery",
+                  extra: dict[str, str] | None = None) -> SparkSession:
+    """Create a session with the settings the jobs expect, plus ``extra``."""
     builder = (
         SparkSession.builder.master(master)
         .appName(app)
@@ -34,7 +35,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
     )
-    for key, value in SCALE_SETTINGS.items():
+    for key, value in {**SCALE_SETTINGS, **(extra or {})}.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
