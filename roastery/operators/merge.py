@@ -92,22 +92,53 @@ def drop_merged_customers(customers: DataFrame, mapping: DataFrame) -> DataFrame
     return customers.join(m, "customer_id", "left_anti").select(CUSTOMER_COLUMNS)
 
 
-def customer_lookup(customers: DataFrame, mapping: DataFrame) -> DataFrame:
+def customer_lookup(customers: DataFrame) -> DataFrame:
     """For each id of the typed customers table, the surviving customer.
 
     Columns: source_id (the id a sale may carry), customer_id, customer_name
     and city_id of the survivor.  Joining sales to this table repoints them
     and attaches the customer in one pass over the fact table.
+
+    One grouped aggregate finds each duplicate group's survivor (the
+    smallest id, with its own name) and one join hands it to the members;
+    rows outside a group of two or more, and rows that cannot merge, name
+    themselves.  ``merge_pairs`` and ``surviving_customers`` read the merge
+    mapping and the merged customers table off this result, so all three
+    agree by construction.
     """
-    m = mapping.select("old_id", "keep_id")
-    ids = customers.select(F.col("customer_id").alias("source_id")).join(
-        m, F.col("source_id") == F.col("old_id"), "left"
-    ).select("source_id", F.coalesce("keep_id", "source_id").alias("customer_id"))
-    return ids.join(drop_merged_customers(customers, mapping), "customer_id", "inner").select(
-        "source_id", "customer_id", "customer_name", "city_id"
+    named = customers.withColumn("name_key", name_key("customer_name"))
+    groups = (
+        _mergeable(named)
+        .groupBy("name_key", "city_id")
+        .agg(F.min(F.struct("customer_id", "customer_name")).alias("keep"), F.count(F.lit(1)).alias("cnt"))
+        .where(F.col("cnt") > 1)
+        .select("name_key", "city_id", F.col("keep.customer_id").alias("keep_id"),
+                F.col("keep.customer_name").alias("keep_name"))
+    )
+    merged = F.col("keep_id").isNotNull()
+    # Both sides come out of aggregates, so no size check runs them twice:
+    # adaptive execution broadcasts the groups when their shuffle output is
+    # measured small and otherwise keeps the shuffled join.
+    return named.join(groups, ["name_key", "city_id"], "left").select(
+        F.col("customer_id").alias("source_id"),
+        F.when(merged, F.col("keep_id")).otherwise(F.col("customer_id")).alias("customer_id"),
+        F.when(merged, F.col("keep_name")).otherwise(F.col("customer_name")).alias("customer_name"),
+        "city_id",
     )
 
 
+def merge_pairs(lookup: DataFrame) -> DataFrame:
+    """The merge mapping (old_id, keep_id) read off ``customer_lookup``."""
+    return lookup.where(F.col("source_id") != F.col("customer_id")).select(
+        F.col("source_id").alias("old_id"), F.col("customer_id").alias("keep_id"))
+
+
+def surviving_customers(lookup: DataFrame) -> DataFrame:
+    """The customers table after the merge, read off ``customer_lookup``:
+    the rows that name themselves."""
+    return lookup.where(F.col("source_id") == F.col("customer_id")).select(CUSTOMER_COLUMNS)
+
+
 def duplicates_after_merge(merged_customers: DataFrame) -> DataFrame:
     """Same-name, same-city groups left after the merge; empty when it worked."""
     return (

@@ -6,11 +6,12 @@ reports read the resulting clean sales.  Reporting on raw data would
 overstate buyers and revenue.
 
 Each stage is a lazy DataFrame, so a report reads only the columns and
-stages it needs.  The merge mapping and the customer lookup are small
-tables reused by several stages; with a working folder they are written
-once and read back (cutting lineage), which also makes their size checks
-cheap.  The fact table is scanned once per report: it is shuffled by sale
-id to choose current versions, joined to the broadcast catalogue, and
+stages it needs.  The customer lookup (each customer id with its survivor)
+is reused by several stages, and the merge mapping and the merged customers
+are read off it; with a working folder it is written once and read back
+(cutting lineage), which also makes its size checks cheap.  The fact table
+is scanned once per report: it is shuffled by sale id to choose current
+versions, joined to the broadcast catalogue, and
 joined to the customer lookup (broadcast when measured small, otherwise a
 shuffled join whose hot keys adaptive execution splits).
 """
@@ -110,16 +111,17 @@ class SalesPipeline:
         return merge.merge_plan(self.customers)
 
     @cached_property
-    def mapping(self) -> DataFrame:
-        return self._keep(merge.merge_map(self.customers), "merge_map")
+    def lookup(self) -> DataFrame:
+        """Each customer id with its survivor; stored once per pipeline."""
+        return self._keep(merge.customer_lookup(self.customers), "customer_lookup")
 
     @cached_property
-    def merged_customers(self) -> DataFrame:
-        return merge.drop_merged_customers(self.customers, self.mapping)
+    def mapping(self) -> DataFrame:
+        return merge.merge_pairs(self.lookup)
 
     @cached_property
-    def lookup(self) -> DataFrame:
-        return self._keep(merge.customer_lookup(self.customers, self.mapping), "customer_lookup")
+    def merged_customers(self) -> DataFrame:
+        return merge.surviving_customers(self.lookup)
 
     @cached_property
     def remapped(self) -> DataFrame:
