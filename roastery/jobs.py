@@ -247,6 +247,10 @@ def approx_city_buyers(spark: SparkSession, folder: str) -> DataFrame:
     return reports.approx_city_buyers(pipeline(spark, folder).report)
 
 
+def repeat_buyers_by_city(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.repeat_buyers_by_city(pipeline(spark, folder).report)
+
+
 def product_demand(spark: SparkSession, folder: str) -> DataFrame:
     return reports.product_demand(pipeline(spark, folder).report)
 
@@ -299,6 +303,10 @@ def approx_monthly_buyers(spark: SparkSession, folder: str) -> DataFrame:
     return trends.approx_monthly_buyers(pipeline(spark, folder).report)
 
 
+def monthly_city_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    return trends.monthly_city_revenue(pipeline(spark, folder).report)
+
+
 # --- feed -----------------------------------------------------------------
 
 def feed_file_reconciliation(spark: SparkSession, folder: str) -> DataFrame:

@@ -321,6 +321,24 @@ SELECT month, total_revenue AS revenue,
        {ratio_sql('sum(total_revenue) OVER w', 'count(total_revenue) OVER w')} AS moving_avg_3m
 FROM monthly WINDOW w AS (ORDER BY month ROWS BETWEEN 2 PRECEDING AND CURRENT ROW) ORDER BY month""")
 
+REPEAT_BUYERS_BY_CITY_SQL = _with(f"""
+SELECT city_id, count(*) AS buyers,
+       count(*) FILTER (WHERE n = 1) AS one_time_buyers,
+       count(*) FILTER (WHERE n > 1) AS repeat_buyers,
+       {ratio_sql('count(*) FILTER (WHERE n > 1) * 100', 'count(*)')} AS repeat_share_percent,
+       {ratio_sql('sum(n)', 'count(*)')} AS orders_per_buyer
+FROM (SELECT city_id, customer_id, count(*) AS n FROM report GROUP BY city_id, customer_id)
+GROUP BY city_id ORDER BY city_id NULLS FIRST""")
+
+MONTHLY_CITY_REVENUE_SQL = _with(f"""
+SELECT month, city_id, orders, revenue,
+       {ratio_sql('revenue', 'amounts')} AS avg_order_value,
+       {ratio_sql('revenue * 100', 'sum(revenue) OVER (PARTITION BY month)')} AS share_of_month_percent
+FROM (SELECT strftime(sale_date, '%Y-%m') AS month, city_id, count(*) AS orders,
+             CAST(sum(total_amount) AS DECIMAL(22,2)) AS revenue, count(total_amount) AS amounts
+      FROM report WHERE sale_date IS NOT NULL GROUP BY 1, 2)
+ORDER BY month, city_id NULLS FIRST""")
+
 FEED_FILE_RECONCILIATION_SQL = """
 WITH received AS (
   SELECT source_file, count(*) AS received_rows, min(ingested_at) AS first_ingested_at

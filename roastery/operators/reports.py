@@ -317,3 +317,27 @@ def customers_without_sales(merged_customers: DataFrame, report: DataFrame) -> D
         .select("customer_id", "customer_name", "city_id")
         .orderBy(F.col("city_id").asc_nulls_first(), F.col("customer_id").asc())
     )
+
+
+def repeat_buyers_by_city(report: DataFrame) -> DataFrame:
+    """Per city, buyers with one order and buyers who came back.
+
+    Orders are counted per (city, customer) first, with map-side partial
+    aggregation, so the walk-in account's many rows are combined before the
+    shuffle; the second aggregate sees one row per buyer.  Columns: buyers,
+    one_time_buyers, repeat_buyers, repeat_share_percent (repeat buyers per
+    hundred buyers) and orders_per_buyer.  Order: city_id, NULL first.
+    """
+    per_buyer = report.groupBy("city_id", "customer_id").agg(F.count(F.lit(1)).alias("n"))
+    return (
+        per_buyer.groupBy("city_id")
+        .agg(F.count(F.lit(1)).alias("buyers"),
+             F.count(F.when(F.col("n") == 1, 1)).alias("one_time_buyers"),
+             F.count(F.when(F.col("n") > 1, 1)).alias("repeat_buyers"),
+             F.sum("n").alias("orders"))
+        .select("city_id", F.col("buyers").cast("bigint"), F.col("one_time_buyers").cast("bigint"),
+                F.col("repeat_buyers").cast("bigint"),
+                ratio(F.col("repeat_buyers") * 100, "buyers").alias("repeat_share_percent"),
+                ratio("orders", "buyers").alias("orders_per_buyer"))
+        .orderBy(F.col("city_id").asc_nulls_first())
+    )

@@ -69,3 +69,25 @@ def approx_monthly_buyers(report: DataFrame) -> DataFrame:
              F.approx_count_distinct("customer_id", APPROX_RSD).alias("approx_unique_customers"))
         .orderBy("month")
     )
+
+
+def monthly_city_revenue(report: DataFrame) -> DataFrame:
+    """Orders, revenue and order value per month and city, with each city's
+    share of the month's revenue in percent.
+
+    The share's window runs after the sales are reduced to one row per
+    month and city, so a month's partition holds one row per city.
+    Order: month, city_id NULL first.
+    """
+    per_month = (
+        _months(report).groupBy("month", "city_id")
+        .agg(F.count(F.lit(1)).alias("orders"), F.sum("total_amount").alias("revenue"),
+             F.count("total_amount").alias("amounts"))
+    )
+    month_total = F.sum("revenue").over(Window.partitionBy("month"))
+    return (
+        per_month.select("month", "city_id", F.col("orders").cast("bigint"), F.col("revenue").cast(TOTAL),
+                         ratio("revenue", "amounts").alias("avg_order_value"),
+                         ratio(F.col("revenue") * 100, month_total).alias("share_of_month_percent"))
+        .orderBy("month", F.col("city_id").asc_nulls_first())
+    )

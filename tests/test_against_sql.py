@@ -15,7 +15,7 @@ ORDERED = {
     "city_kpis", "city_comparison", "city_summary", "export_summary_csv", "top_cities", "city_market_profile",
     "product_demand", "top_products_by_units", "top_products_by_revenue", "best_selling_products",
     "top_rated_products", "city_product_demand", "top_product_per_city", "top_city_products", "top_customers",
-    "monthly_trend", "monthly_growth", "monthly_moving_average",
+    "monthly_trend", "monthly_growth", "monthly_moving_average", "repeat_buyers_by_city", "monthly_city_revenue",
 }
 
 

@@ -89,3 +89,23 @@ def test_report_row_check(pipe):
 
 def test_customers_without_sales(pipe):
     assert rows(reports.customers_without_sales(pipe.merged_customers, pipe.report)) == [(12, "Cy Roy", 2)]
+
+
+def test_repeat_buyers_by_city(pipe):
+    # City 1: customer 1 (two orders after 9 merges into it) and customer 2 (one).
+    # City 2: customer 11 with four orders.
+    assert rows(reports.repeat_buyers_by_city(pipe.report)) == [
+        (1, 2, 1, 1, D("50.00"), D("1.50")),
+        (2, 1, 0, 1, D("100.00"), D("4.00")),
+    ]
+
+
+def test_monthly_city_revenue(pipe):
+    # May's only sale is free, so its share of a zero month is NULL.
+    assert rows(trends.monthly_city_revenue(pipe.report)) == [
+        ("2024-01", 1, 2, D("30.00"), D("15.00"), D("100.00")),
+        ("2024-02", 1, 1, D("24.00"), D("24.00"), D("100.00")),
+        ("2024-04", 2, 2, D("20.00"), D("10.00"), D("100.00")),
+        ("2024-05", 2, 1, D("0.00"), D("0.00"), None),
+        ("2024-06", 2, 1, D("5.00"), D("5.00"), D("100.00")),
+    ]
