@@ -24,7 +24,8 @@ def exists(spark: SparkSession, path: str) -> bool:
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write ``text`` to ``path`` so readers see the old or the new content.
 
-    The text goes to a hidden file first and is then renamed over the target.
+    The text goes to a hidden file first, which one atomic rename with the
+    overwrite option then puts in the target's place.
     """
     fs, target = _fs(spark, path)
     jvm = spark.sparkContext._jvm
@@ -34,10 +35,12 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
-    if fs.exists(target):
-        fs.delete(target, False)
-    if not fs.rename(tmp, target):
-        raise IOError(f"could not move {tmp} to {target}")
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(target.toUri(), conf)
+    rename = jvm.org.apache.hadoop.fs.Options.Rename
+    options = spark.sparkContext._gateway.new_array(rename, 1)
+    options[0] = rename.OVERWRITE
+    context.rename(tmp, target, options)
 
 
 def read_text(spark: SparkSession, path: str) -> str | None:
@@ -66,10 +69,11 @@ def list_names(spark: SparkSession, folder: str, suffix: str = "") -> list[str]:
 
 
 def move(spark: SparkSession, src: str, dst: str) -> None:
+    """Rename ``src`` to ``dst``; an existing ``dst`` is never replaced."""
     fs, s = _fs(spark, src)
     _, d = _fs(spark, dst)
     if fs.exists(d):
-        fs.delete(d, False)
+        raise FileExistsError(f"{dst} exists; choose a new path")
     if not fs.rename(s, d):
         raise IOError(f"could not move {src} to {dst}")
 
