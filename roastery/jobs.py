@@ -283,6 +283,10 @@ def top_city_products(spark: SparkSession, folder: str) -> DataFrame:
     return reports.top_city_products(reports.city_product_demand(pipeline(spark, folder).report))
 
 
+def rating_distribution_by_product(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.rating_distribution_by_product(pipeline(spark, folder).report)
+
+
 def top_customers(spark: SparkSession, folder: str) -> DataFrame:
     return reports.top_customers(pipeline(spark, folder).report)
 

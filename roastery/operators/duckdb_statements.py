@@ -339,6 +339,14 @@ FROM (SELECT strftime(sale_date, '%Y-%m') AS month, city_id, count(*) AS orders,
       FROM report WHERE sale_date IS NOT NULL GROUP BY 1, 2)
 ORDER BY month, city_id NULLS FIRST""")
 
+RATING_DISTRIBUTION_BY_PRODUCT_SQL = _with(f"""
+SELECT min(product_name) OVER (PARTITION BY name_key) AS product_name, rating, sales,
+       {ratio_sql('sales * 100', 'sum(sales) OVER (PARTITION BY name_key)')} AS share_percent
+FROM (SELECT {name_key_sql('product_name')} AS name_key, rating, count(*) AS sales,
+             min(product_name) AS product_name
+      FROM report GROUP BY 1, 2)
+ORDER BY 1 NULLS FIRST, rating NULLS FIRST""")
+
 FEED_FILE_RECONCILIATION_SQL = """
 WITH received AS (
   SELECT source_file, count(*) AS received_rows, min(ingested_at) AS first_ingested_at

@@ -341,3 +341,26 @@ def repeat_buyers_by_city(report: DataFrame) -> DataFrame:
                 ratio("orders", "buyers").alias("orders_per_buyer"))
         .orderBy(F.col("city_id").asc_nulls_first())
     )
+
+
+def rating_distribution_by_product(report: DataFrame) -> DataFrame:
+    """Sales per rating value for each product name, unrated sales (NULL
+    rating) included, with each value's share of the name's sales in percent.
+
+    Sales are counted per product id, name and rating first, on plain
+    columns; only that small result is regrouped under the name collation.
+    The window runs over one row per (name, rating), so a partition holds a
+    name's distinct ratings.  Every row of a name shows the name group's
+    smallest spelling.  Order: product_name, rating, NULL first.
+    """
+    per_id = report.groupBy("product_id", "product_name", "rating").agg(F.count(F.lit(1)).alias("n"))
+    per_name = per_id.groupBy(name_key("product_name").alias("name_key"), "rating").agg(
+        F.sum("n").alias("sales"), F.min("product_name").alias("spelling"))
+    group = Window.partitionBy("name_key")
+    return (
+        per_name.select(
+            F.min("spelling").over(group).alias("product_name"), "rating",
+            F.col("sales").cast("bigint"),
+            ratio(F.col("sales") * 100, F.sum("sales").over(group)).alias("share_percent"))
+        .orderBy(F.col("product_name").asc_nulls_first(), F.col("rating").asc_nulls_first())
+    )

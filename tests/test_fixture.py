@@ -109,3 +109,13 @@ def test_monthly_city_revenue(pipe):
         ("2024-05", 2, 1, D("0.00"), D("0.00"), None),
         ("2024-06", 2, 1, D("5.00"), D("5.00"), D("100.00")),
     ]
+
+
+def test_rating_distribution_by_product(pipe):
+    # Mug: sales 2, 6 and 7 rated 4, unrated and 2.  Tea (ids 1 and 3 share
+    # the name): sales 1, 3, 4 and 5 rated 5, unrated, 3 and unrated.
+    third = D("33.33")
+    assert rows(reports.rating_distribution_by_product(pipe.report)) == [
+        ("Mug", None, 1, third), ("Mug", 2, 1, third), ("Mug", 4, 1, third),
+        ("Tea", None, 2, D("50.00")), ("Tea", 3, 1, D("25.00")), ("Tea", 5, 1, D("25.00")),
+    ]
