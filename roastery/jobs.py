@@ -243,6 +243,11 @@ def city_market_profile(spark: SparkSession, folder: str) -> DataFrame:
     return reports.city_market_profile(reports.city_kpis(p.report), p.cities)
 
 
+def rent_per_buyer_by_city(spark: SparkSession, folder: str) -> DataFrame:
+    p = pipeline(spark, folder)
+    return reports.rent_per_buyer_by_city(reports.city_kpis(p.report), p.cities)
+
+
 def approx_city_buyers(spark: SparkSession, folder: str) -> DataFrame:
     return reports.approx_city_buyers(pipeline(spark, folder).report)
 

@@ -347,6 +347,12 @@ FROM (SELECT {name_key_sql('product_name')} AS name_key, rating, count(*) AS sal
       FROM report GROUP BY 1, 2)
 ORDER BY 1 NULLS FIRST, rating NULLS FIRST""")
 
+RENT_PER_BUYER_BY_CITY_SQL = _with(f"""
+SELECT c.city_id, c.city_name, c.estimated_rent, coalesce(k.unique_customers, 0) AS unique_customers, k.aov,
+       {ratio_sql('c.estimated_rent', 'k.unique_customers')} AS rent_per_buyer
+FROM city_directory c LEFT JOIN city_kpis k ON c.city_id = k.city_id
+ORDER BY rent_per_buyer NULLS LAST, c.city_id""")
+
 FEED_FILE_RECONCILIATION_SQL = """
 WITH received AS (
   SELECT source_file, count(*) AS received_rows, min(ingested_at) AS first_ingested_at

@@ -153,6 +153,26 @@ def city_market_profile(city: DataFrame, cities: DataFrame) -> DataFrame:
     )
 
 
+def rent_per_buyer_by_city(city: DataFrame, cities: DataFrame) -> DataFrame:
+    """Each listed city's estimated rent per buyer beside its order value.
+
+    ``city`` is ``city_kpis``; both inputs hold one row per city, so the
+    join is between two small tables.  A city without buyers or without a
+    rent gets a NULL rent per buyer.  Order: rent_per_buyer with NULL last,
+    then city_id.
+    """
+    sales = city.select("city_id", "unique_customers", "aov")
+    return (
+        cities.join(sales, "city_id", "left")
+        .select(
+            "city_id", "city_name", "estimated_rent",
+            F.coalesce("unique_customers", F.lit(0)).cast("bigint").alias("unique_customers"),
+            "aov", ratio("estimated_rent", "unique_customers").alias("rent_per_buyer"),
+        )
+        .orderBy(F.col("rent_per_buyer").asc_nulls_last(), F.col("city_id").asc())
+    )
+
+
 def approx_city_buyers(report: DataFrame) -> DataFrame:
     """Exact orders and estimated distinct buyers per city.
 

@@ -119,3 +119,13 @@ def test_rating_distribution_by_product(pipe):
         ("Mug", None, 1, third), ("Mug", 2, 1, third), ("Mug", 4, 1, third),
         ("Tea", None, 2, D("50.00")), ("Tea", 3, 1, D("25.00")), ("Tea", 5, 1, D("25.00")),
     ]
+
+
+def test_rent_per_buyer_by_city(pipe):
+    # Alpha: rent 500 over buyers 1 and 2; Beta has no rent; Gamma has no sales.
+    got = rows(reports.rent_per_buyer_by_city(reports.city_kpis(pipe.report), pipe.cities))
+    assert got == [
+        (1, "Alpha", 500, 2, D("18.00"), D("250.00")),
+        (2, "Beta", None, 1, D("6.25"), None),
+        (3, "Gamma", 700, 0, None, None),
+    ]
