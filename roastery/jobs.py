@@ -323,6 +323,11 @@ def feed_file_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     return feed.feed_file_reconciliation(raw.batches, raw.sales)
 
 
+def late_delivery_audit(spark: SparkSession, folder: str) -> DataFrame:
+    raw = read_raw_tables(spark, folder)
+    return feed.late_delivery_audit(loads.load_sales(raw.sales), raw.batches)
+
+
 def feed_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Quarantined rows, written to a quarantine table and read back."""
     p = pipeline(spark, folder)

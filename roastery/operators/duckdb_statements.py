@@ -353,6 +353,16 @@ SELECT c.city_id, c.city_name, c.estimated_rent, coalesce(k.unique_customers, 0)
 FROM city_directory c LEFT JOIN city_kpis k ON c.city_id = k.city_id
 ORDER BY rent_per_buyer NULLS LAST, c.city_id""")
 
+LATE_DELIVERY_AUDIT_SQL = _with(f"""
+SELECT f.source_file, b.sender, f.rows, f.dated_rows, f.late_rows, f.max_delay_days,
+       {ratio_sql('f.late_rows * 100', 'f.dated_rows')} AS late_share_percent
+FROM (SELECT source_file, count(*) AS rows, count(sale_date) AS dated_rows,
+             count(*) FILTER (WHERE date_diff('day', sale_date, CAST(ingested_at AS DATE)) > 30) AS late_rows,
+             max(date_diff('day', sale_date, CAST(ingested_at AS DATE))) AS max_delay_days
+      FROM loaded_sales GROUP BY source_file) f
+LEFT JOIN feed_batches b ON f.source_file = b.source_file
+ORDER BY f.late_rows DESC, f.source_file NULLS FIRST""")
+
 FEED_FILE_RECONCILIATION_SQL = """
 WITH received AS (
   SELECT source_file, count(*) AS received_rows, min(ingested_at) AS first_ingested_at

@@ -16,7 +16,7 @@ ORDERED = {
     "product_demand", "top_products_by_units", "top_products_by_revenue", "best_selling_products",
     "top_rated_products", "city_product_demand", "top_product_per_city", "top_city_products", "top_customers",
     "monthly_trend", "monthly_growth", "monthly_moving_average", "repeat_buyers_by_city", "monthly_city_revenue",
-    "rating_distribution_by_product", "rent_per_buyer_by_city",
+    "rating_distribution_by_product", "rent_per_buyer_by_city", "late_delivery_audit",
 }
 
 

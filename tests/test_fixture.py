@@ -5,8 +5,9 @@ from decimal import Decimal as D
 import pytest
 
 from fixtures import raw_tables
-from roastery.operators import audits, merge, reconcile, reports, trends
+from roastery.operators import audits, feed, merge, reconcile, reports, trends
 from roastery.plans.pipeline import SalesPipeline
+from roastery.sources import loads
 
 
 @pytest.fixture()
@@ -129,3 +130,10 @@ def test_rent_per_buyer_by_city(pipe):
         (2, "Beta", None, 1, D("6.25"), None),
         (3, "Gamma", 700, 0, None, None),
     ]
+
+
+def test_late_delivery_audit(spark):
+    # Every fixture sale arrives on 2024-07-01; only the 2 June sale (29 days) is not late.
+    raw = raw_tables(spark)
+    got = rows(feed.late_delivery_audit(loads.load_sales(raw.sales), raw.batches))
+    assert got == [("day1.csv", "hub-01", 7, 7, 6, 178, D("85.71"))]
