@@ -1,12 +1,15 @@
 """Session settings and the shared working folder.
 
 Jobs that must cut lineage or publish tables write under the folder the
-cluster names in ``spark.checkpoint.dir``.  A session that has none gets the
-folder passed by the caller, which tests and local runs use.
+cluster names in ``spark.checkpoint.dir``.  A local session that has none
+gets a temporary folder; a cluster without the setting is an error, since its
+machines do not share their temporary folders.
 """
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -71,5 +74,7 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh folder name under the checkpoint folder for one run of a job."""
     root = checkpoint_dir(spark)
     if not root:
-        raise RuntimeError(f"{CHECKPOINT_KEY} is not set; jobs that write tables need a shared folder")
+        if not re.match(r"local(\[|$)", spark.sparkContext.master):
+            raise RuntimeError(f"{CHECKPOINT_KEY} is not set; jobs that write tables need a shared folder")
+        root = ensure_checkpoint_dir(spark, tempfile.mkdtemp(prefix="run-"))
     return f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
