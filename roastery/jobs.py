@@ -16,15 +16,15 @@ from roastery.operators import audits, current, feed, merge, reconcile, reports,
 from roastery.plans import publish as publishing
 from roastery.plans.pipeline import SalesPipeline
 from roastery.schemas import CITIES, CUSTOMERS, PRODUCTS, SALES
-from roastery.session import checkpoint_dir, scratch_path
+from roastery.session import apply_scale_settings, scratch_path
 from roastery.sources import export, loads
 from roastery.sources.raw import read_raw_tables
 from roastery.sources.tables import read_table, store, write_table
 
 
 def pipeline(spark: SparkSession, folder: str) -> SalesPipeline:
-    work = scratch_path(spark, "pipeline") if checkpoint_dir(spark) else None
-    return SalesPipeline.from_folder(spark, folder, work)
+    apply_scale_settings(spark)
+    return SalesPipeline.from_folder(spark, folder, scratch_path(spark, "pipeline"))
 
 
 def _written(spark: SparkSession, df: DataFrame, name: str, schema) -> DataFrame:
