@@ -9,8 +9,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from roastery.llm import token_files
+from roastery.llm import benchmark_search, compression, mixing, secrets, token_files
 from roastery.session import scratch_path
 
 END_ID = 1
@@ -29,3 +30,30 @@ def encoded(docs: DataFrame, tokenizer_folder: str | None = None) -> DataFrame:
     tokenizer = os.path.join(tokenizer_folder or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     folder = scratch_path(docs.sparkSession, "token-files")
     return token_files.read_token_files(token_files.write_token_files(docs, folder, tokenizer, END_ID))
+
+
+def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document a mix with source weights 1, 2, 3 takes."""
+    return mixing.mix_sources(table(spark, folder, "documents"), scratch_path(spark, "mix"))
+
+
+def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The words of each document that also stand in a benchmark item."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    return benchmark_search.find_contamination(docs, table(spark, folder, "benchmark")).drop("text", "items")
+
+
+def compression_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents are neither too repetitive nor too random to learn from."""
+    return compression.judge_compression(table(spark, folder, "documents"))
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document holds credentials, told apart from widely copied examples.
+
+    A source is an owner; its documents of one language are a repository.
+    """
+    docs = table(spark, folder, "documents")
+    repository = F.concat_ws("/", F.coalesce("source", F.lit("")), "lang")
+    return secrets.find_secrets(docs.withColumns({"owner": F.col("source"), "repository": repository}),
+                                scratch_path(spark, "secrets"))

@@ -40,6 +40,14 @@ def by_text(compute: Callable[[str], object], kind: pa.DataType, spark_type: str
     return F.arrow_udf(batch, spark_type)
 
 
+def match(left: DataFrame, right: DataFrame, names: list[str], how: str = "left") -> DataFrame:
+    """Join on equal values, nulls being equal too; ``names`` stay once, as on the left."""
+    own = {n: f"right {n}" for n in names}
+    right = right.withColumnsRenamed(own)
+    equal = [F.col(n).eqNullSafe(F.col(f"`{o}`")) for n, o in own.items()]
+    return left.join(right, equal, how).drop(*own.values())
+
+
 def stored(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` to the shared folder and read it back: later steps start
     from the files, and a lost executor repeats only its own part."""
