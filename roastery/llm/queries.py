@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roastery.llm import benchmark_search, compression, mixing, secrets, token_files
+from roastery.llm import benchmark_search, compression, mixing, quality, secrets, simhash, token_files
 from roastery.session import scratch_path
 
 END_ID = 1
@@ -57,3 +57,21 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     repository = F.concat_ws("/", F.coalesce("source", F.lit("")), "lang")
     return secrets.find_secrets(docs.withColumns({"owner": F.col("source"), "repository": repository}),
                                 scratch_path(spark, "secrets"))
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The fingerprint of each document and the group of near-duplicates that it belongs to."""
+    return simhash.link_near_duplicates(table(spark, folder, "documents"), scratch_path(spark, "near-duplicates"), ["doc_id"])
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is toxic or of poor quality, and whether to keep it."""
+    docs = table(spark, folder, "documents")
+    return judged(docs, table(spark, folder, "labels"), ["doc_id"])
+
+
+def judged(docs: DataFrame, labels: DataFrame, carried: list[str] | None = None) -> DataFrame:
+    """Documents with quality verdicts; a source is a host, and its documents of one language are a path."""
+    faults = {"toxic": F.col("toxic") == 1, "poor": F.col("quality") == 0}
+    labels = labels.select("doc_id", *[c.alias(n) for n, c in faults.items()])
+    return quality.judge_quality(docs, labels, scratch_path(docs.sparkSession, "quality"), "source", "lang", carried)
