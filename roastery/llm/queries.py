@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roastery.llm import benchmark_search, compression, mixing, quality, secrets, simhash, token_files
+from roastery.llm import benchmark_search, compression, mixing, quality, secrets, simhash, surrogates, token_files
 from roastery.session import scratch_path
 
 END_ID = 1
@@ -75,3 +75,8 @@ def judged(docs: DataFrame, labels: DataFrame, carried: list[str] | None = None)
     faults = {"toxic": F.col("toxic") == 1, "poor": F.col("quality") == 0}
     labels = labels.select("doc_id", *[c.alias(n) for n, c in faults.items()])
     return quality.judge_quality(docs, labels, scratch_path(docs.sparkSession, "quality"), "source", "lang", carried)
+
+
+def documents_with_surrogates(spark: SparkSession, folder: str, secret: str = "change me") -> DataFrame:
+    """All documents with personal data replaced; ``secret`` keys the surrogates."""
+    return surrogates.replace_personal_data(table(spark, folder, "documents"), secret, scratch_path(spark, "surrogates"))
