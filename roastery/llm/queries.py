@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roastery.llm import benchmark_search, compression, mixing, quality, secrets, simhash, surrogates, token_files
+from roastery.llm import benchmark_search, compression, mixing, quality, secrets, simhash, surrogates, token_files, warc
 from roastery.session import scratch_path
 
 END_ID = 1
@@ -80,3 +80,10 @@ def judged(docs: DataFrame, labels: DataFrame, carried: list[str] | None = None)
 def documents_with_surrogates(spark: SparkSession, folder: str, secret: str = "change me") -> DataFrame:
     """All documents with personal data replaced; ``secret`` keys the surrogates."""
     return surrogates.replace_personal_data(table(spark, folder, "documents"), secret, scratch_path(spark, "surrogates"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive all pages, normalise the archives, and list the pages as read back record by record."""
+    work = scratch_path(spark, "archives")
+    files = warc.write_archives(table(spark, folder, "pages"), f"{work}/streams")
+    return warc.read_records(warc.normalise_archives(files, f"{work}/records"))
