@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roastery.llm import benchmark_search, compression, mixing, quality, secrets, simhash, surrogates, token_files, warc
+from roastery.llm import benchmark_search, compression, mixing, quality, secrets, simhash, substrings, surrogates, token_files, warc
 from roastery.session import scratch_path
 
 END_ID = 1
@@ -87,3 +87,9 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     work = scratch_path(spark, "archives")
     files = warc.write_archives(table(spark, folder, "pages"), f"{work}/streams")
     return warc.read_records(warc.normalise_archives(files, f"{work}/records"))
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words each document loses to earlier ones, and a digest of those it keeps."""
+    found = substrings.remove_repeats(table(spark, folder, "documents"))
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
