@@ -27,7 +27,7 @@ MAX_TRAITS = 200  # traits that it may use for a fault
 
 
 def traits(text: str) -> set[str]:
-    """The text's distinct words, and its shape in steps: symbols, capitals, repeated words, length."""
+    """The text's distinct words, and its shape in steps: the share of symbols, capitals and distinct words, and the length."""
     words = LETTERS.findall(text.lower())
     found = set(words)
     n, chunks = max(1, len(words)), max(1, text.count(" ") + text.count("\n"))
@@ -123,7 +123,7 @@ def site_rates(scored: DataFrame, fault: str) -> DataFrame:
 
 
 def judge_quality(docs: DataFrame, labels: DataFrame, folder: str, host: str, path: str, carried: list[str] | None = None,
-                  limit: float = 0.5, max_labelled: int = MAX_LABELLED) -> DataFrame:
+                  limit: float = 0.3, max_labelled: int = MAX_LABELLED) -> DataFrame:
     """Estimate each document's chance of every fault and keep those below ``limit`` in all.
 
     ``labels`` has doc_id and one boolean column for each fault; the

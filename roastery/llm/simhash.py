@@ -84,25 +84,36 @@ def near_links(prints: DataFrame, radius: int) -> DataFrame:
     return shared.mapInArrow(search, "a long, b long")
 
 
-def link_near_duplicates(docs: DataFrame, folder: str, carried: list[str] | None = None, shingle: int = SHINGLE,
-                         radius: int = RADIUS) -> DataFrame:
-    """Group documents whose fingerprints are linked by steps of at most ``radius`` bits.
-
-    Adds fingerprint (16 hexadecimal digits) and component_id (the smallest
-    doc_id of the group) to the ``carried`` columns of ``docs``, by default
-    all, replacing columns of these names.  A null text has no words, and all texts without words are
-    one group.  A missing doc_id is larger than any other.  Copies meet as one
-    fingerprint before any search.  ``folder`` is a new folder for
-    intermediate tables.
-    """
+def grouped(docs: DataFrame, folder: str, carried: list[str], shingle: int, radius: int) -> DataFrame:
+    """Documents (doc) with their fingerprint (print), their group (root) and its smallest doc_id (component_id)."""
     small_batches(docs.sparkSession)
     compute = by_text(lambda t: fingerprint(t, shingle), pa.int64(), "long")
-    columns = [c for c in carried or docs.columns if c not in ("fingerprint", "component_id")]
-    printed = stored(docs.select("doc_id", F.struct(*columns).alias("doc"), compute(whole_text()).alias("print")), f"{folder}/prints")
+    printed = stored(docs.select("doc_id", F.struct(*carried).alias("doc"), compute(whole_text()).alias("print")), f"{folder}/prints")
     prints = stored(printed.groupBy("print").agg(F.min("doc_id").alias("first")), f"{folder}/distinct")
     roots = connected_components(near_links(prints.select("print"), radius), folder)
     rooted = match(prints, roots.withColumnRenamed("node", "print"), ["print"])
     rooted = rooted.select("print", "first", F.coalesce("root", "print").alias("root"))
     groups = match(rooted, rooted.groupBy("root").agg(F.min("first").alias("component_id")), ["root"])
-    found = match(printed, groups.select("print", "component_id"), ["print"])
-    return found.select("doc.*", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
+    return match(printed, groups.select("print", "root", "component_id"), ["print"])
+
+
+def link_near_duplicates(docs: DataFrame, folder: str, carried: list[str] | None = None, shingle: int = SHINGLE,
+                         radius: int = RADIUS) -> DataFrame:
+    """Group documents whose fingerprints are linked by steps of at most ``radius`` bits.
+
+    Adds fingerprint (16 hexadecimal digits) and component_id (the smallest
+    doc_id of the group) to the ``carried`` columns of ``docs``, by default
+    all, replacing columns of these names.  A null text has no words, and all
+    texts without words are one group.  A missing doc_id is larger than any
+    other.  Copies meet as one fingerprint before any search.  ``folder`` is a
+    new folder for intermediate tables.
+    """
+    carried = [c for c in carried or docs.columns if c not in ("fingerprint", "component_id")]
+    return grouped(docs, folder, carried, shingle, radius).select(
+        "doc.*", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def drop_near_duplicates(docs: DataFrame, folder: str, shingle: int = SHINGLE, radius: int = RADIUS) -> DataFrame:
+    """Keep the document with the smallest doc_id of each group; of rows that share it, one."""
+    found = grouped(docs, folder, docs.columns, shingle, radius).filter(F.col("doc_id").eqNullSafe(F.col("component_id")))
+    return found.dropDuplicates(["root"]).select("doc.*")
