@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Month and day take one or two digits; the year takes exactly four.
-US_DATE_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
+# Month and day take one or two digits; the year takes exactly four and isn't 0000.
+US_DATE_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/(?!0000)[0-9]{4}$"
 US_DATE_FORMAT = "M/d/yyyy"
 
 

@@ -1,20 +1,44 @@
 """Matching of people's and products' names.
 
 Two names match when they are equal after Unicode case folding and removal of
-accents; blanks are significant, so a trailing space makes another name.
-Spark's ICU collation ``UNICODE_CI_AI`` compares exactly that way, and
-grouping, joining and partitioning on a collated string all honour it.
-Reports show the binary (UTF-8 byte order) smallest spelling of a group.
+accents.  Everything else counts: blanks, width, ligatures such as \u00e6, and
+characters without width.  Reports show the binary (UTF-8 byte order) smallest
+spelling of a group.
 """
 
 from __future__ import annotations
 
+import re
+import sys
+import unicodedata
+from functools import lru_cache, reduce
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-NAME_COLLATION = "UNICODE_CI_AI"
+ACCENTS = "\u0300-\u036f"
+
+
+@lru_cache(maxsize=1)
+def folded_letters() -> dict[str, str]:
+    """Every character that case folding or removal of accents changes, and what it becomes."""
+    changed = {}
+    for c in map(chr, range(sys.maxunicode + 1)):
+        folded = c.casefold()
+        apart = unicodedata.normalize("NFD", folded)
+        plain = re.sub(f"[{ACCENTS}]", "", apart)
+        new = folded if plain == apart else unicodedata.normalize("NFC", plain)
+        if new != c and new:
+            changed[c] = new
+    return changed
 
 
-def name_key(col: Column | str, collation: str = NAME_COLLATION) -> Column:
-    """The name under the matching collation, for grouping and joining."""
-    return F.collate(F.col(col) if isinstance(col, str) else col, collation)
+def name_key(col: Column | str) -> Column:
+    """The name as it is compared, for grouping and joining."""
+    name = F.col(col) if isinstance(col, str) else col
+    letters = folded_letters()
+    single = {c: new for c, new in letters.items() if len(new) == 1 and ord(c) < 1 << 16}
+    longer = {c: new for c, new in letters.items() if len(new) > 1}
+    spelled = reduce(lambda text, c: F.replace(text, F.lit(c), F.lit(longer[c])), longer, name)
+    name = F.when(name.rlike(f"[{''.join(longer)}]"), spelled).otherwise(name)
+    return F.regexp_replace(F.translate(name, "".join(single), "".join(single.values())), f"[{ACCENTS}]", "")

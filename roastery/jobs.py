@@ -10,18 +10,24 @@ sub-folder.
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 
 from roastery.operators import audits, current, feed, merge, reconcile, reports, trends
 from roastery.plans import publish as publishing
+from roastery.plans import views
 from roastery.plans.pipeline import SalesPipeline
 from roastery.schemas import CITIES, CUSTOMERS, PRODUCTS, SALES
 from roastery.session import apply_scale_settings, scratch_path
-from roastery.sources import export, loads
+from roastery.sources import export, loads, tables
 from roastery.sources.raw import read_raw_tables
 from roastery.sources.tables import read_table, store, write_table
 
 
+SALES_TABLE_COLUMNS = ["sale_id", "sale_date", "product_id", "quantity", "customer_id", "total_amount", "rating"]
+
+
 def pipeline(spark: SparkSession, folder: str) -> SalesPipeline:
     apply_scale_settings(spark)
     return SalesPipeline.from_folder(spark, folder, scratch_path(spark, "pipeline"))
@@ -163,9 +169,9 @@ def amount_mismatch_count(spark: SparkSession, folder: str) -> DataFrame:
     return reconcile.amount_mismatch_count(p.remapped, p.products)
 
 
-def amount_mismatch_sample(spark: SparkSession, folder: str) -> DataFrame:
+def amount_mismatch_sample(spark: SparkSession, folder: str, n: int = 20) -> DataFrame:
     p = pipeline(spark, folder)
-    return reconcile.amount_mismatch_sample(p.remapped, p.products)
+    return reconcile.amount_mismatch_sample(p.remapped, p.products, n=n)
 
 
 def repair_amounts(spark: SparkSession, folder: str) -> DataFrame:
@@ -184,13 +190,31 @@ def repair_impact_by_city(spark: SparkSession, folder: str) -> DataFrame:
 
 # --- publishing and export ------------------------------------------------
 
-def publish_clean_tables(spark: SparkSession, folder: str) -> DataFrame:
-    """Publish merged customers and clean sales; return the published sales."""
+def _published(spark: SparkSession, p: SalesPipeline) -> str:
     root = scratch_path(spark, "published")
-    result = publishing.publish_clean_tables(pipeline(spark, folder), root, run_id="1")
+    result = publishing.publish_clean_tables(p, root, run_id="1")
     if not result.published:
         raise RuntimeError(f"post-checks failed, nothing published: {result.checks}")
-    return publishing.clean_sales_of(spark, root)
+    return root
+
+
+def publish_clean_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish merged customers and clean sales; return the published sales."""
+    return publishing.clean_sales_of(spark, _published(spark, pipeline(spark, folder)))
+
+
+def report_views(spark: SparkSession, folder: str, statement: str = views.VIEWS_OVERVIEW) -> DataFrame:
+    """Publish, define the report views over the published version, and answer ``statement`` over them."""
+    p = pipeline(spark, folder)
+    views.define_report_views(spark, _published(spark, p), p.products)
+    return spark.sql(statement)
+
+
+def create_tables(spark: SparkSession, folder: str, database: str | None = None) -> DataFrame:
+    """Fill the tables customers, products and sales of a database, by default a new one; list their columns."""
+    p = pipeline(spark, folder)
+    filled = {"customers": p.customers, "products": p.products, "sales": p.current.select(SALES_TABLE_COLUMNS)}
+    return tables.create_tables(spark, filled, database or f"retail_{uuid4().hex[:12]}")
 
 
 def export_summary_csv(spark: SparkSession, folder: str) -> DataFrame:
@@ -207,11 +231,12 @@ def sales_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def report_row_check(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.report_row_check(pipeline(spark, folder).enriched)
+    p = pipeline(spark, folder)
+    return reports.report_row_check(p.sales, p.report)
 
 
-def report_preview(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.report_preview(pipeline(spark, folder).report)
+def report_preview(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
+    return reports.report_preview(pipeline(spark, folder).report, n=n)
 
 
 def report_date_range(spark: SparkSession, folder: str) -> DataFrame:
@@ -234,8 +259,8 @@ def city_summary(spark: SparkSession, folder: str) -> DataFrame:
     return reports.city_summary(reports.city_kpis(pipeline(spark, folder).report))
 
 
-def top_cities(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.top_cities(city_summary(spark, folder))
+def top_cities(spark: SparkSession, folder: str, n: int = 3) -> DataFrame:
+    return reports.top_cities(city_summary(spark, folder), n=n)
 
 
 def city_market_profile(spark: SparkSession, folder: str) -> DataFrame:
@@ -260,20 +285,20 @@ def product_demand(spark: SparkSession, folder: str) -> DataFrame:
     return reports.product_demand(pipeline(spark, folder).report)
 
 
-def top_products_by_units(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.top_products_by_units(pipeline(spark, folder).report)
+def top_products_by_units(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
+    return reports.top_products_by_units(pipeline(spark, folder).report, n=n)
 
 
-def top_products_by_revenue(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.top_products_by_revenue(pipeline(spark, folder).report)
+def top_products_by_revenue(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
+    return reports.top_products_by_revenue(pipeline(spark, folder).report, n=n)
 
 
-def best_selling_products(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.best_selling_products(pipeline(spark, folder).report)
+def best_selling_products(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
+    return reports.best_selling_products(pipeline(spark, folder).report, n=n)
 
 
-def top_rated_products(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.top_rated_products(pipeline(spark, folder).report)
+def top_rated_products(spark: SparkSession, folder: str, n: int = 5, min_ratings: int = 5) -> DataFrame:
+    return reports.top_rated_products(pipeline(spark, folder).report, n=n, min_ratings=min_ratings)
 
 
 def city_product_demand(spark: SparkSession, folder: str) -> DataFrame:
@@ -284,16 +309,16 @@ def top_product_per_city(spark: SparkSession, folder: str) -> DataFrame:
     return reports.top_product_per_city(reports.city_product_demand(pipeline(spark, folder).report))
 
 
-def top_city_products(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.top_city_products(reports.city_product_demand(pipeline(spark, folder).report))
+def top_city_products(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
+    return reports.top_city_products(reports.city_product_demand(pipeline(spark, folder).report), n=n)
 
 
 def rating_distribution_by_product(spark: SparkSession, folder: str) -> DataFrame:
     return reports.rating_distribution_by_product(pipeline(spark, folder).report)
 
 
-def top_customers(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.top_customers(pipeline(spark, folder).report)
+def top_customers(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
+    return reports.top_customers(pipeline(spark, folder).report, n=n)
 
 
 def monthly_trend(spark: SparkSession, folder: str) -> DataFrame:

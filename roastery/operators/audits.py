@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roastery.functions import name_key
-from roastery.operators.joins import sized_broadcast
 from roastery.schemas import MAX_NAME_LENGTH
 
 
@@ -173,15 +172,10 @@ def constraint_violations(raw_customers: DataFrame, raw_products: DataFrame, sal
     sale_cols = ["sale_id", "sale_date", "product_id", "quantity", "customer_id", "total_amount"]
     sale_rules = [f"not_null:{c}" for c in sale_cols] + ["unique:sale_id", "foreign_key:customer_id",
                                                          "foreign_key:product_id"]
-    customer_ids = sized_broadcast(
-        raw_customers.where(F.col("customer_id").isNotNull()).select(
-            F.col("customer_id").alias("known_customer"), F.lit(True).alias("customer_found")).distinct()
-        .select("known_customer", "customer_found")
-    )
-    product_ids = sized_broadcast(
-        raw_products.where(F.col("product_id").isNotNull()).select(
-            F.col("product_id").alias("known_product")).distinct().withColumn("product_found", F.lit(True))
-    )
+    customer_ids = raw_customers.where(F.col("customer_id").isNotNull()).select(
+        F.col("customer_id").alias("known_customer"), F.lit(True).alias("customer_found")).distinct()
+    product_ids = raw_products.where(F.col("product_id").isNotNull()).select(
+        F.col("product_id").alias("known_product")).distinct().withColumn("product_found", F.lit(True))
     checked = (
         sales.join(customer_ids, sales["customer_id"] == customer_ids["known_customer"], "left")
         .join(product_ids, sales["product_id"] == product_ids["known_product"], "left")

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roastery.functions import name_key
-from roastery.operators.joins import sized_broadcast
 from roastery.schemas import CUSTOMER_COLUMNS, SALES_COLUMNS
 
 
@@ -78,7 +77,7 @@ def merge_impact(current_sales: DataFrame, plan: DataFrame) -> DataFrame:
 
 def remap_sales_customers(sales: DataFrame, mapping: DataFrame) -> DataFrame:
     """Point each sale of a retired customer at the survivor; other rows unchanged."""
-    m = sized_broadcast(mapping.select("old_id", "keep_id"))
+    m = mapping.select("old_id", "keep_id")
     return (
         sales.join(m, sales["customer_id"] == m["old_id"], "left")
         .withColumn("customer_id", F.coalesce(F.col("keep_id"), F.col("customer_id")))
@@ -88,7 +87,7 @@ def remap_sales_customers(sales: DataFrame, mapping: DataFrame) -> DataFrame:
 
 def drop_merged_customers(customers: DataFrame, mapping: DataFrame) -> DataFrame:
     """The customers table without the retired ids."""
-    m = sized_broadcast(mapping.select(F.col("old_id").alias("customer_id")))
+    m = mapping.select(F.col("old_id").alias("customer_id"))
     return customers.join(m, "customer_id", "left_anti").select(CUSTOMER_COLUMNS)
 
 
@@ -152,7 +151,7 @@ def duplicates_after_merge(merged_customers: DataFrame) -> DataFrame:
 
 def missing_customer_refs(sales: DataFrame, customers: DataFrame) -> DataFrame:
     """One row: the number of sales whose customer id matches no customer."""
-    ids = sized_broadcast(customers.select("customer_id").distinct())
+    ids = customers.select("customer_id").distinct()
     return sales.select("customer_id").join(ids, "customer_id", "left_anti").agg(
         F.count(F.lit(1)).alias("missing_customer_refs")
     )
@@ -164,7 +163,7 @@ def customers_per_city_after_merge(customers: DataFrame, mapping: DataFrame) ->
     One pass over the customers table: each row is flagged as retired or not
     and counted.  Order: city_id, NULL first.
     """
-    m = sized_broadcast(mapping.select(F.col("old_id").alias("customer_id"), F.lit(1).alias("retired_flag")))
+    m = mapping.select(F.col("old_id").alias("customer_id"), F.lit(1).alias("retired_flag"))
     flagged = customers.join(m, "customer_id", "left")
     return (
         flagged.groupBy("city_id")

@@ -3,9 +3,8 @@
 The catalogue price is authoritative: a sale's amount should be price times
 quantity, compared exactly.  Sales are joined to the catalogue once
 (``price_sales``); the mismatch audit, the sample, the repair and the
-per-city impact all read that one join.  The catalogue has a fixed size, so
-it is broadcast after a size check and the fact table is never shuffled for
-this step.
+per-city impact all read that one join.  The catalogue is small
+enough for Spark to broadcast, so the fact table isn't shuffled for this step.
 """
 
 from __future__ import annotations
@@ -13,14 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roastery.operators.joins import sized_broadcast
 from roastery.schemas import MONEY, SALES_COLUMNS
 
-# Largest catalogue that is broadcast; larger ones join by shuffle.
-CATALOGUE_BROADCAST_ROWS = 1_000_000
 
-
-def price_sales(sales: DataFrame, products: DataFrame, products_checked: bool = False) -> DataFrame:
+def price_sales(sales: DataFrame, products: DataFrame) -> DataFrame:
     """Sales with their catalogue product attached (left join, one row per sale).
 
     Adds product_name, product_price, has_product, expected_total (price
@@ -28,13 +23,10 @@ def price_sales(sales: DataFrame, products: DataFrame, products_checked: bool =
     present), amount_before (the delivered amount) and replaces total_amount
     by the repaired amount.
     """
-    catalogue = sized_broadcast(
-        products.select(
+    catalogue = products.select(
             F.col("product_id").alias("catalogue_id"), "product_name",
             F.col("price").alias("product_price"), F.lit(True).alias("has_product"),
-        ),
-        CATALOGUE_BROADCAST_ROWS,
-    )
+        )
     joined = sales.join(catalogue, sales["product_id"] == catalogue["catalogue_id"], "left").drop("catalogue_id")
     expected = F.col("product_price") * F.col("quantity")
     mismatch = F.coalesce(F.col("total_amount") != expected, F.lit(False))

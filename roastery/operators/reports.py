@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roastery.functions import name_key, ratio
-from roastery.operators.joins import sized_broadcast
 from roastery.schemas import REPORT_COLUMNS, TOTAL
 
 # Approximate distinct counts use HyperLogLog++ with this relative standard
@@ -28,9 +27,9 @@ APPROX_RSD = 0.01
 def sales_report(clean_sales: DataFrame, merged_customers: DataFrame, products: DataFrame) -> DataFrame:
     """One row per clean sale whose customer and product exist, with both
     dimensions and expected_total = price times quantity."""
-    catalogue = sized_broadcast(products.select(
-        "product_id", "product_name", F.col("price").alias("product_price")))
-    people = sized_broadcast(merged_customers.select("customer_id", "customer_name", "city_id"))
+    catalogue = products.select(
+        "product_id", "product_name", F.col("price").alias("product_price"))
+    people = merged_customers.select("customer_id", "customer_name", "city_id")
     return (
         clean_sales.join(people, "customer_id", "inner")
         .join(catalogue, "product_id", "inner")
@@ -39,13 +38,11 @@ def sales_report(clean_sales: DataFrame, merged_customers: DataFrame, products:
     )
 
 
-def report_row_check(enriched: DataFrame) -> DataFrame:
-    """One row: clean sales and reporting rows, counted in one pass over the
-    clean sales flagged with ``has_customer`` and ``has_product``."""
-    return enriched.agg(
-        F.count(F.lit(1)).alias("sales_rows"),
-        F.count(F.when(F.col("has_customer") & F.col("has_product"), 1)).alias("view_rows"),
-    )
+def report_row_check(feed: DataFrame, report: DataFrame) -> DataFrame:
+    """One row: the distinct sales of the feed, counted before any join, and the reporting rows."""
+    sales = feed.agg(F.count_distinct("sale_id").alias("sales_rows"), F.lit(0).cast("bigint").alias("view_rows"))
+    rows = report.agg(F.lit(0).cast("bigint").alias("sales_rows"), F.count(F.lit(1)).alias("view_rows"))
+    return sales.union(rows).agg(F.sum("sales_rows").alias("sales_rows"), F.sum("view_rows").alias("view_rows"))
 
 
 def report_preview(report: DataFrame, n: int = 10) -> DataFrame:

@@ -9,11 +9,10 @@ Each stage is a lazy DataFrame, so a report reads only the columns and
 stages it needs.  The customer lookup (each customer id with its survivor)
 is reused by several stages, and the merge mapping and the merged customers
 are read off it; with a working folder it is written once and read back
-(cutting lineage), which also makes its size checks cheap.  The fact table
-is scanned once per report: it is shuffled by sale id to choose current
-versions, joined to the broadcast catalogue, and
-joined to the customer lookup (broadcast when measured small, otherwise a
-shuffled join whose hot keys adaptive execution splits).
+(cutting lineage).  The fact table is scanned once per report: it is
+shuffled by sale id to choose current versions, and joined to the catalogue
+and the customer lookup, which Spark broadcasts when their bytes allow it;
+otherwise adaptive execution splits the hot keys of a shuffled join.
 """
 
 from __future__ import annotations
@@ -24,34 +23,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roastery.operators import current, merge, reconcile
-from roastery.operators.joins import sized_broadcast
 from roastery.schemas import REPORT_COLUMNS, SALES_COLUMNS
 from roastery.sources import loads
 from roastery.sources.raw import RawTables, read_raw_tables
 from roastery.sources.tables import store
 
 
-def enrich_sales(sales: DataFrame, lookup: DataFrame, products: DataFrame, dims_checked: bool = False) -> DataFrame:
+def enrich_sales(sales: DataFrame, lookup: DataFrame, products: DataFrame) -> DataFrame:
     """Current sales repointed to surviving customers, with the customer and
     the catalogue product attached and amounts repaired.
 
     ``lookup`` is ``merge.customer_lookup``.  Adds has_customer, has_product,
     customer_name, city_id, product_name, product_price, expected_total and
-    amount_before; keeps one row per sale.  ``dims_checked`` says the
-    caller already sized both dimension tables (see ``operators.joins``).
+    amount_before; keeps one row per sale.
     """
     people = lookup.select(
         F.col("source_id"), F.col("customer_id").alias("survivor_id"), "customer_name", "city_id",
         F.lit(True).alias("has_customer"))
-    if not dims_checked:
-        people = sized_broadcast(people)
     joined = (
         sales.join(people, sales["customer_id"] == people["source_id"], "left")
         .withColumn("customer_id", F.coalesce("survivor_id", "customer_id"))
         .withColumn("has_customer", F.coalesce("has_customer", F.lit(False)))
         .drop("source_id", "survivor_id")
     )
-    return reconcile.price_sales(joined, products, products_checked=dims_checked)
+    return reconcile.price_sales(joined, products)
 
 
 def report_rows(enriched: DataFrame, with_before: bool = False) -> DataFrame:

@@ -24,6 +24,8 @@ SCALE_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Catalogue, cities and small rosters are broadcast by their measured bytes.
+    "spark.sql.autoBroadcastJoinThreshold": str(64 << 20),
     "spark.sql.session.timeZone": "UTC",
 }
 

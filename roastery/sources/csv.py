@@ -1,4 +1,4 @@
-"""Readers of the exported CSV files and the catalog tables that hold them.
+"""Readers of the exported CSV files.
 
 The exports are comma-separated with double-quoted fields, one header line
 and possibly CRLF line ends.  Fields bind by position to the declared
@@ -72,20 +72,3 @@ def typed_sales_csv(spark: SparkSession, path: str, date_format: str = US_DATE_F
     raw = read_sales_csv(spark, path)
     return raw.withColumn("sale_date", parse_sale_date("sale_date", date_format, date_pattern)).select(
         schemas.SALES_COLUMNS)
-
-
-def create_tables(spark: SparkSession, tables: dict[str, DataFrame], namespace: str,
-                  location: str | None = None) -> list[str]:
-    """Create ``namespace`` and save each DataFrame as a table in it, if absent.
-
-    Returns the qualified names.  Existing tables are left as they are.
-    """
-    where = f" LOCATION '{location}'" if location else ""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}`{where}")
-    names = []
-    for name, df in tables.items():
-        qualified = f"`{namespace}`.`{name}`"
-        if not spark.catalog.tableExists(name, namespace):
-            df.write.format("parquet").saveAsTable(qualified)
-        names.append(f"{namespace}.{name}")
-    return names

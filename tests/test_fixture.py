@@ -85,7 +85,7 @@ def test_city_market_profile_keeps_cities_without_sales(pipe):
 
 
 def test_report_row_check(pipe):
-    assert rows(reports.report_row_check(pipe.enriched)) == [(7, 7)]
+    assert rows(reports.report_row_check(pipe.sales, pipe.report)) == [(7, 7)]
 
 
 def test_customers_without_sales(pipe):
@@ -137,3 +137,10 @@ def test_late_delivery_audit(spark):
     raw = raw_tables(spark)
     got = rows(feed.late_delivery_audit(loads.load_sales(raw.sales), raw.batches))
     assert got == [("day1.csv", "hub-01", 7, 7, 6, 178, D("85.71"))]
+
+
+def test_row_check_shows_multiplied_rows(pipe):
+    """A customer id that occurs twice multiplies its sales; the check must tell."""
+    doubled = pipe.merged_customers.union(pipe.merged_customers)
+    report = reports.sales_report(pipe.clean, doubled, pipe.products)
+    assert rows(reports.report_row_check(pipe.sales, report)) == [(7, 14)]

@@ -2,11 +2,15 @@
 
 import os
 
+from pyspark.sql import functions as F
+
 from fixtures import raw_tables
 from roastery.operators import reports
 from roastery.plans import publish
 from roastery.plans.pipeline import SalesPipeline
+from roastery.plans.views import VIEWS_OVERVIEW, define_report_views
 from roastery.sources import csv, export
+from roastery.sources.tables import create_tables
 
 
 def test_csv_loads_handle_quotes_nulls_and_crlf(spark, scratch):
@@ -24,10 +28,11 @@ def test_csv_loads_handle_quotes_nulls_and_crlf(spark, scratch):
 
 
 def test_create_tables_in_namespace(spark):
-    tables = {"cities": raw_tables(spark).cities}
-    names = csv.create_tables(spark, tables, "roastery_test")
-    assert names == ["roastery_test.cities"]
-    assert spark.table("roastery_test.cities").count() == 3
+    cities = raw_tables(spark).cities
+    for _ in range(2):  # a second run changes nothing
+        found = create_tables(spark, {"cities": cities, "again": cities.select("city_id")}, "roastery_test").collect()
+        assert [tuple(r) for r in found][:2] == [("again", 1, "city_id", "int", 3), ("cities", 1, "city_id", "int", 3)]
+        assert spark.table("roastery_test.cities").count() == 3
 
 
 def test_export_writes_one_csv_file_highest_revenue_first(spark, scratch):
@@ -55,14 +60,14 @@ def test_publish_keeps_previous_version_when_a_check_fails(spark, scratch):
 
     class Broken(SalesPipeline):
         @property
-        def clean(self):  # amounts left unrepaired
-            return self.remapped
+        def enriched(self):  # amounts left unrepaired
+            return good.enriched.withColumn("total_amount", F.col("amount_before"))
 
     bad = Broken(raw_tables(spark))
     second = publish.publish_clean_tables(bad, root, run_id="2")
     assert not second.published and second.checks["mismatches_after_repair"] == 1
     assert publish.published_version(spark, root) == "v-1"
-    assert publish.read_published(spark, root, "sales").count() == 7
+    assert publish.read_published(spark, root)[0].count() == 7
 
 
 def test_publish_twice_with_same_run_id_publishes_once(spark, scratch):
@@ -71,3 +76,14 @@ def test_publish_twice_with_same_run_id_publishes_once(spark, scratch):
     assert publish.publish_clean_tables(pipe, root, run_id="7").published
     again = publish.publish_clean_tables(pipe, root, run_id="7")
     assert again.checks.get("already_published")
+
+
+def test_views_answer_sql_over_published_tables(spark, scratch):
+    root = os.path.join(scratch, "published")
+    pipe = SalesPipeline(raw_tables(spark))
+    publish.publish_clean_tables(pipe, root, run_id="1")
+    define_report_views(spark, root, pipe.products)
+    found = [tuple(r) for r in spark.sql(VIEWS_OVERVIEW).collect()]
+    assert found == [("v_sales_report", 7, 2, 7, 79), ("v_sales_summary", 2, 2, 7, 79)]
+    plan = spark.table("v_sales_report")._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(sale_id" not in plan  # current versions aren't chosen again

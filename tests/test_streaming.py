@@ -140,3 +140,24 @@ def test_upsert_is_order_independent(spark):
     a = current.upsert_current_sales(SalesPipeline(raw_tables(spark, sales=rows)).sales)
     b = current.upsert_current_sales(SalesPipeline(raw_tables(spark, sales=rows[::-1])).sales)
     assert multiset(a) == multiset(b)
+
+
+def test_old_empty_and_split_files_are_all_read(spark, scratch):
+    """An empty first delivery, a file a year older than the newest, and one in two parts (all made up)."""
+    landing, state = os.path.join(scratch, "landing"), os.path.join(scratch, "state")
+    os.makedirs(landing)
+
+    def deliver(name, items, at):
+        df = spark.createDataFrame([r[:7] + (name, at) for r in items], schemas.RAW_SALES)
+        df.coalesce(1).write.parquet(os.path.join(scratch, name))
+        target = os.path.join(landing, f"{name}.parquet")
+        shutil.move(glob.glob(os.path.join(scratch, name, "*.parquet"))[0], target)
+        os.utime(target, (at.timestamp(), at.timestamp()))
+
+    deliver("empty", [], T0)
+    assert jobs.incremental_sale_ingest(spark, landing, state).count() == 0
+    deliver("part-1", [sale(1, "1/5/2024", 1, 2, 1, "20.00", 5)], T0 + DAY)
+    deliver("part-2", [sale(2, "1/6/2024", 1, 2, 1, "20.00", 5)], T0 + DAY)
+    assert jobs.incremental_sale_ingest(spark, landing, state).count() == 2
+    deliver("old", [sale(3, "1/7/2023", 1, 2, 1, "20.00", 5)], T0 - 365 * DAY)
+    assert {r.sale_id for r in jobs.incremental_sale_ingest(spark, landing, state).collect()} == {1, 2, 3}
