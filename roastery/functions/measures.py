@@ -27,6 +27,18 @@ def _unscaled(col: Column) -> Column:
     return (col.cast("decimal(36,2)") * F.lit(100)).cast(_WIDE_INT)
 
 
+def quotient(numerator: Column | str, denominator: Column | str, places: int) -> Column:
+    """The quotient of two whole numbers of 0 or more, rounded half up to at most 6 ``places``.
+
+    NULL when either side is NULL or the denominator is 0.
+    """
+    a, b = (_col(c).cast(_WIDE_INT) for c in (numerator, denominator))
+    top = (F.lit(2 * 10**places) * a + b).cast(_WIDE_INT)
+    bottom = (F.lit(2) * b).cast(_WIDE_INT)
+    whole = F.when(b != 0, ((top - top % bottom) / bottom).cast(_WIDE_INT))
+    return (whole / F.lit(10**places)).cast(f"decimal({19 + places},{places})")
+
+
 def ratio(numerator: Column | str, denominator: Column | str) -> Column:
     """``numerator / denominator`` rounded half away from zero to 2 places.
 

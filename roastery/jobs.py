@@ -14,14 +14,14 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roastery.operators import audits, current, feed, merge, reconcile, reports, trends
+from roastery.operators import audits, buyers, current, feed, merge, outlets, planning, reconcile, reports, trends
 from roastery.plans import publish as publishing
-from roastery.plans import views
-from roastery.plans.pipeline import SalesPipeline
-from roastery.schemas import CITIES, CUSTOMERS, PRODUCTS, SALES
+from roastery.plans import views, withdraw
+from roastery.plans.pipeline import SalesPipeline, enrich_sales
+from roastery.schemas import CITIES, CUSTOMERS, OUTLETS, PRODUCTS, SALE_OUTLETS, SALES
 from roastery.session import apply_scale_settings, scratch_path
 from roastery.sources import export, loads, tables
-from roastery.sources.raw import read_raw_tables
+from roastery.sources.raw import read_parquet_table, read_raw_tables
 from roastery.sources.tables import read_table, store, write_table
 
 
@@ -341,6 +341,47 @@ def monthly_city_revenue(spark: SparkSession, folder: str) -> DataFrame:
     return trends.monthly_city_revenue(pipeline(spark, folder).report)
 
 
+# --- buyers, outlets and planning -------------------------------------------
+
+def customer_value_scores(spark: SparkSession, folder: str) -> DataFrame:
+    found = buyers.buyers(pipeline(spark, folder).report)
+    return buyers.customer_value_scores(store(found, scratch_path(spark, "buyers")))
+
+
+def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    return buyers.cohort_retention(pipeline(spark, folder).report)
+
+
+def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    found = buyers.baskets(pipeline(spark, folder).report)
+    return buyers.products_bought_together(store(found, scratch_path(spark, "baskets")))
+
+
+def _outlet_sales(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    listed = read_parquet_table(spark, f"{folder}/outlet_directory.parquet", OUTLETS)
+    tills = read_parquet_table(spark, f"{folder}/sale_outlets.parquet", SALE_OUTLETS)
+    return outlets.sales_of_outlets(pipeline(spark, folder).report, tills, listed), listed
+
+
+def outlet_performance(spark: SparkSession, folder: str) -> DataFrame:
+    return outlets.outlet_performance(*_outlet_sales(spark, folder))
+
+
+def like_for_like_growth(spark: SparkSession, folder: str) -> DataFrame:
+    return outlets.like_for_like_growth(*_outlet_sales(spark, folder))
+
+
+def city_action_plan(spark: SparkSession, folder: str, n: int = 3) -> DataFrame:
+    months = planning.city_buyer_months(pipeline(spark, folder).report)
+    return planning.city_action_plan(store(months, scratch_path(spark, "city_months")), n)
+
+
+def month_close_restatement(spark: SparkSession, folder: str, grace_days: int = planning.GRACE_DAYS) -> DataFrame:
+    p = pipeline(spark, folder)
+    rows = enrich_sales(planning.sales_now_and_at_close(p.sales, grace_days), p.lookup, p.products)
+    return planning.month_close_restatement(rows.where("has_customer AND has_product"))
+
+
 # --- feed -----------------------------------------------------------------
 
 def feed_file_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
@@ -360,3 +401,16 @@ def feed_rejects(spark: SparkSession, folder: str) -> DataFrame:
     path = scratch_path(spark, "quarantine")
     write_table(rejects, path)
     return spark.read.parquet(path)
+
+
+def withdraw_bad_files(spark: SparkSession, folder: str, files: list[str] | None = None) -> DataFrame:
+    """Withdraw ``files``, by default those with a wrong row count, and return the current sales without them."""
+    apply_scale_settings(spark)
+    raw = read_raw_tables(spark, folder)
+    if files is None:
+        names = withdraw.mismatched_files(raw.batches, raw.sales)
+    else:
+        names = spark.createDataFrame([(f,) for f in files], "source_file string")
+    root = scratch_path(spark, "withdrawn")
+    withdraw.withdraw_files(raw.sales, names, root, run_id="1")
+    return withdraw.read_current_sales(spark, root)

@@ -415,6 +415,104 @@ SELECT * FROM (
   UNION ALL SELECT 'sale_records', 'foreign_key:product_id', count(*) FILTER (
       WHERE NOT EXISTS (SELECT 1 FROM product_catalog p WHERE p.product_id = s.product_id)) FROM loaded_sales s)""")
 
+CUSTOMER_VALUE_SCORES_SQL = _with("""
+SELECT customer_id, last_purchase, total_orders, total_spent,
+       CAST(1 + 5 * (rank() OVER (ORDER BY last_purchase NULLS FIRST) - 1) // count(*) OVER () AS INTEGER) AS recency_score,
+       CAST(1 + 5 * (rank() OVER (ORDER BY total_orders) - 1) // count(*) OVER () AS INTEGER) AS frequency_score,
+       CAST(1 + 5 * (rank() OVER (ORDER BY total_spent NULLS FIRST) - 1) // count(*) OVER () AS INTEGER) AS spend_score
+FROM (SELECT customer_id, max(sale_date) AS last_purchase, count(*) AS total_orders,
+             CAST(sum(total_amount) AS DECIMAL(22,2)) AS total_spent FROM report GROUP BY customer_id)""")
+
+COHORT_RETENTION_SQL = _with(f"""
+SELECT strftime(cohort, '%Y-%m') AS cohort, CAST(datediff('month', cohort, sale_date) AS INTEGER) AS months_since,
+       any_value(cohort_size) AS cohort_size, count(DISTINCT customer_id) AS active_customers,
+       {ratio_sql('count(DISTINCT customer_id) * 100', 'any_value(cohort_size)')} AS retention_percent,
+       CAST(sum(total_amount) AS DECIMAL(22,2)) AS revenue
+FROM report JOIN (
+  SELECT customer_id, date_trunc('month', min(sale_date)) AS cohort,
+         count(*) OVER (PARTITION BY date_trunc('month', min(sale_date))) AS cohort_size
+  FROM report WHERE sale_date IS NOT NULL GROUP BY customer_id) USING (customer_id)
+WHERE sale_date IS NOT NULL GROUP BY 1, 2 ORDER BY 1, 2""")
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = _with("""
+, bought AS (SELECT DISTINCT customer_id, product_id FROM report),
+product_buyers AS (SELECT product_id, count(*) AS buyers FROM bought GROUP BY product_id)
+SELECT product_a, product_b, a.buyers AS buyers_a, b.buyers AS buyers_b, buyers_both,
+       CAST(CAST((20000 * CAST(buyers_both AS HUGEINT) * everyone + a.buyers * b.buyers) // (2 * a.buyers * b.buyers)
+                 AS DECIMAL(30,4)) * 0.0001 AS DECIMAL(23,4)) AS lift
+FROM (SELECT x.product_id AS product_a, y.product_id AS product_b, count(*) AS buyers_both
+      FROM bought x JOIN bought y ON x.customer_id = y.customer_id AND x.product_id < y.product_id GROUP BY 1, 2)
+JOIN product_buyers a ON a.product_id = product_a JOIN product_buyers b ON b.product_id = product_b,
+(SELECT count(DISTINCT customer_id) AS everyone FROM bought)
+ORDER BY buyers_both DESC, product_a, product_b""")
+
+_OUTLET_SALES = """
+, outlet_sales AS (
+  SELECT r.*, o.outlet_id, o.opened_on FROM report r
+  LEFT JOIN (SELECT DISTINCT * FROM sale_outlets) t USING (sale_id) LEFT JOIN outlet_directory o ON o.outlet_id = t.outlet_id)"""
+
+OUTLET_PERFORMANCE_SQL = _with(f"""{_OUTLET_SALES}
+SELECT outlet_id, outlet_name, city_id, orders, unique_customers, items_sold, revenue, avg_rating,
+       CASE WHEN outlet_id IS NOT NULL THEN {ratio_sql('revenue * 100', 'sum(revenue) OVER city')} END AS city_share_percent,
+       CASE WHEN outlet_id IS NOT NULL THEN CAST(rank() OVER (city ORDER BY revenue DESC NULLS LAST) AS INTEGER) END AS city_rank
+FROM (SELECT d.outlet_id, d.outlet_name, d.city_id, count(sale_id) AS orders, count(DISTINCT customer_id) AS unique_customers,
+             CAST(sum(quantity) AS BIGINT) AS items_sold, CAST(sum(total_amount) AS DECIMAL(22,2)) AS revenue,
+             {ratio_sql('sum(rating)', 'count(rating)')} AS avg_rating
+      FROM (SELECT outlet_id, outlet_name, city_id FROM outlet_directory UNION ALL SELECT NULL, NULL, NULL) d
+      LEFT JOIN outlet_sales s ON s.outlet_id IS NOT DISTINCT FROM d.outlet_id GROUP BY ALL)
+WINDOW city AS (PARTITION BY city_id)
+ORDER BY city_id NULLS LAST, city_rank NULLS LAST, outlet_id NULLS LAST""")
+
+LIKE_FOR_LIKE_GROWTH_SQL = _with(f"""{_OUTLET_SALES}
+, dated AS (SELECT *, date_trunc('month', sale_date) AS m FROM outlet_sales WHERE outlet_id IS NOT NULL AND sale_date IS NOT NULL),
+months AS (SELECT m, sum(total_amount) AS revenue, sum(total_amount) FILTER (opened_on <= m - INTERVAL 1 YEAR) AS established,
+                  (SELECT sum(total_amount) FROM dated y WHERE y.m = d.m - INTERVAL 1 YEAR AND y.opened_on <= y.m) AS year_ago
+           FROM dated d GROUP BY m)
+SELECT strftime(m, '%Y-%m') AS month, CAST(revenue AS DECIMAL(22,2)) AS revenue,
+       CAST(established AS DECIMAL(22,2)) AS established_revenue, CAST(year_ago AS DECIMAL(22,2)) AS year_ago_revenue,
+       {ratio_sql('(established - year_ago) * 100', 'year_ago')} AS like_for_like_percent
+FROM months ORDER BY month""")
+
+CITY_ACTION_PLAN_SQL = _with(f"""
+, best AS (SELECT city_id FROM (
+    SELECT city_id, rank() OVER (ORDER BY revenue DESC NULLS LAST) + rank() OVER (ORDER BY unique_customers DESC)
+                    + rank() OVER (ORDER BY orders DESC) AS score FROM city_kpis) ORDER BY score, city_id NULLS FIRST LIMIT 3),
+latest AS (SELECT date_trunc('month', max(sale_date)) AS m FROM report),
+quarters AS (
+  SELECT city_id,
+         CAST(coalesce(sum(total_amount) FILTER (sale_date >= m - INTERVAL 2 MONTH), 0) AS DECIMAL(22,2)) AS quarter_revenue,
+         CAST(coalesce(sum(total_amount) FILTER (sale_date >= m - INTERVAL 5 MONTH AND sale_date < m - INTERVAL 2 MONTH), 0)
+              AS DECIMAL(22,2)) AS previous_revenue
+  FROM report, latest GROUP BY city_id)
+SELECT city_id, CASE WHEN EXISTS (SELECT 1 FROM best b WHERE b.city_id IS NOT DISTINCT FROM q.city_id) THEN 'expand'
+                     WHEN quarter_revenue > previous_revenue THEN 'boost_marketing' ELSE 'loyalty_program' END AS action,
+       quarter_revenue, previous_revenue,
+       {ratio_sql('(quarter_revenue - previous_revenue) * 100', 'previous_revenue')} AS growth_percent
+FROM quarters q ORDER BY city_id NULLS FIRST""")
+
+MONTH_CLOSE_RESTATEMENT_SQL = _with("""
+, months AS (SELECT DISTINCT date_trunc('month', sale_date) AS m FROM loaded_sales WHERE sale_date IS NOT NULL),
+known AS (
+  SELECT m, s.* FROM months JOIN loaded_sales s ON ingested_at < m + INTERVAL 1 MONTH + INTERVAL 10 DAY
+  QUALIFY row_number() OVER (PARTITION BY m, sale_id ORDER BY
+    ingested_at DESC, source_file DESC NULLS LAST, quantity DESC NULLS LAST, total_amount DESC NULLS LAST,
+    rating DESC NULLS LAST, product_id DESC NULLS LAST, customer_id DESC NULLS LAST, sale_date DESC NULLS LAST) = 1),
+at_close AS (
+  SELECT strftime(m, '%Y-%m') AS month, count(*) AS orders,
+         CAST(sum(CASE WHEN k.total_amount <> p.price * k.quantity THEN p.price * k.quantity ELSE k.total_amount END)
+              AS DECIMAL(22,2)) AS revenue
+  FROM known k JOIN products p USING (product_id) JOIN customers USING (customer_id)
+  WHERE date_trunc('month', sale_date) = m GROUP BY m)
+SELECT month, coalesce(c.orders, 0) AS orders_at_close, c.revenue AS revenue_at_close,
+       coalesce(n.total_orders, 0) AS orders_now, n.total_revenue AS revenue_now,
+       CAST(coalesce(n.total_revenue, 0) - coalesce(c.revenue, 0) AS DECIMAL(23,2)) AS revenue_change
+FROM monthly n FULL JOIN at_close c USING (month) ORDER BY month""")
+
+WITHDRAW_BAD_FILES_SQL = _with("SELECT * FROM current_sales").replace("FROM sale_records)", """FROM sale_records
+  WHERE source_file NOT IN (
+    SELECT source_file FROM feed_batches b
+    WHERE declared_rows IS DISTINCT FROM (SELECT count(*) FROM sale_records s WHERE s.source_file = b.source_file)))""")
+
 # Statements by job name.
 STATEMENTS = {
     name[: -len("_SQL")].lower(): value

@@ -65,6 +65,18 @@ FEED_BATCHES = T.StructType([
     T.StructField("sender", T.StringType()),
 ])
 
+OUTLETS = T.StructType([
+    T.StructField("outlet_id", T.LongType()),
+    T.StructField("outlet_name", T.StringType()),
+    T.StructField("city_id", T.IntegerType()),
+    T.StructField("opened_on", T.DateType()),
+])
+
+SALE_OUTLETS = T.StructType([
+    T.StructField("sale_id", T.LongType()),
+    T.StructField("outlet_id", T.LongType()),
+])
+
 SALES_COLUMNS = [f.name for f in SALES.fields]
 CUSTOMER_COLUMNS = [f.name for f in CUSTOMERS.fields]
 PRODUCT_COLUMNS = [f.name for f in PRODUCTS.fields]

@@ -7,7 +7,8 @@ from decimal import Decimal
 
 import duckdb
 
-TABLES = ["sale_records", "customer_roster", "product_catalog", "city_directory", "feed_batches"]
+TABLES = ["sale_records", "customer_roster", "product_catalog", "city_directory", "feed_batches",
+          "outlet_directory", "sale_outlets"]
 
 
 def duckdb_connection(folder: str) -> duckdb.DuckDBPyConnection:

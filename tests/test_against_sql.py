@@ -17,6 +17,8 @@ ORDERED = {
     "top_rated_products", "city_product_demand", "top_product_per_city", "top_city_products", "top_customers",
     "monthly_trend", "monthly_growth", "monthly_moving_average", "repeat_buyers_by_city", "monthly_city_revenue",
     "rating_distribution_by_product", "rent_per_buyer_by_city", "late_delivery_audit",
+    "cohort_retention", "products_bought_together", "outlet_performance", "like_for_like_growth", "city_action_plan",
+    "month_close_restatement",
 }
 
 
