@@ -15,6 +15,9 @@ from pyspark.sql import types as T
 
 from roastery import schemas
 from roastery.functions.dates import US_DATE_FORMAT, US_DATE_PATTERN, parse_sale_date
+from roastery.sources.raw import RawTables
+
+EXPORTED_TIME = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
 
 def _reader(spark: SparkSession, schema: T.StructType):
@@ -39,6 +42,20 @@ def read_cities_csv(spark: SparkSession, path: str) -> DataFrame:
     return _reader(spark, schemas.CITIES).csv(path)
 
 
+def read_exported_tables(spark: SparkSession, customers: str, products: str, sales: str, line_end: str = "\r\n") -> RawTables:
+    """The raw tables from full CSV exports, the delivered sales with their file and arrival time.
+
+    Names may hold line breaks, so each file is read by one task; large
+    tables are best exported to many files.  An empty quoted text stays
+    empty, and text that is exactly ``\\N`` is NULL.
+    """
+    def table(path: str, schema: T.StructType) -> DataFrame:
+        exact = _reader(spark, schema).option("multiLine", True).option("lineSep", line_end).option("emptyValue", "")
+        return exact.option("timestampFormat", EXPORTED_TIME).csv(path)
+
+    return RawTables(table(sales, schemas.RAW_SALES), table(customers, schemas.CUSTOMERS), table(products, schemas.PRODUCTS))
+
+
 SALES_CSV = T.StructType([
     T.StructField("sale_id", T.LongType()),
     T.StructField("sale_date", T.StringType()),

@@ -16,13 +16,13 @@ from roastery import schemas
 
 @dataclass(frozen=True)
 class RawTables:
-    """The five raw feeds of the retailer."""
+    """The raw feeds of the retailer; exports come without cities and the manifest."""
 
     sales: DataFrame
     customers: DataFrame
     products: DataFrame
-    cities: DataFrame
-    batches: DataFrame
+    cities: DataFrame | None = None
+    batches: DataFrame | None = None
 
 
 def read_parquet_table(spark: SparkSession, path: str, schema) -> DataFrame:
