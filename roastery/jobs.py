@@ -352,9 +352,18 @@ def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
     return buyers.cohort_retention(pipeline(spark, folder).report)
 
 
+def _baskets(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    each = store(buyers.customer_baskets(pipeline(spark, folder).report), scratch_path(spark, "customer_baskets"))
+    return each, store(buyers.baskets(each), scratch_path(spark, "baskets"))
+
+
 def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
-    found = buyers.baskets(pipeline(spark, folder).report)
-    return buyers.products_bought_together(store(found, scratch_path(spark, "baskets")))
+    return buyers.products_bought_together(_baskets(spark, folder)[1])
+
+
+def next_product_offers(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
+    each, distinct = _baskets(spark, folder)
+    return buyers.next_product_offers(each, distinct, buyers.products_bought_together(distinct), n)
 
 
 def _outlet_sales(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
@@ -376,6 +385,11 @@ def city_action_plan(spark: SparkSession, folder: str, n: int = 3) -> DataFrame:
     return planning.city_action_plan(store(months, scratch_path(spark, "city_months")), n)
 
 
+def demand_forecast(spark: SparkSession, folder: str, month: str | None = None) -> DataFrame:
+    units = planning.city_product_months(pipeline(spark, folder).report)
+    return planning.demand_forecast(store(units, scratch_path(spark, "city_product_months")), month)
+
+
 def month_close_restatement(spark: SparkSession, folder: str, grace_days: int = planning.GRACE_DAYS) -> DataFrame:
     p = pipeline(spark, folder)
     rows = enrich_sales(planning.sales_now_and_at_close(p.sales, grace_days), p.lookup, p.products)

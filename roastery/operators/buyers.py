@@ -72,14 +72,14 @@ def cohort_retention(report: DataFrame) -> DataFrame:
             .orderBy("cohort", "months_since"))
 
 
-def baskets(report: DataFrame) -> DataFrame:
-    """The sets of products that customers have bought, each with its number of customers.
+def customer_baskets(report: DataFrame) -> DataFrame:
+    """The set of products that each customer has bought; it is no longer than the catalogue."""
+    return report.groupBy("customer_id").agg(F.sort_array(F.collect_set("product_id")).alias("basket"))
 
-    A set is no longer than the catalogue.  Customers with equal sets are
-    counted together before their pairs are listed.
-    """
-    bought = report.groupBy("customer_id").agg(F.sort_array(F.collect_set("product_id")).alias("basket"))
-    return bought.groupBy("basket").agg(F.count(F.lit(1)).alias("customers"))
+
+def baskets(customer_baskets: DataFrame) -> DataFrame:
+    """The distinct baskets, each with its number of customers and a basket_id, the least of their ids."""
+    return customer_baskets.groupBy("basket").agg(F.count(F.lit(1)).alias("customers"), F.min("customer_id").alias("basket_id"))
 
 
 def products_bought_together(baskets: DataFrame) -> DataFrame:
@@ -100,3 +100,28 @@ def products_bought_together(baskets: DataFrame) -> DataFrame:
             .select("product_a", "product_b", "buyers_a", "buyers_b", "buyers_both",
                     quotient(wide, F.col("buyers_a").cast("decimal(38,0)") * F.col("buyers_b"), 4).alias("lift"))
             .orderBy(F.col("buyers_both").desc(), "product_a", "product_b"))
+
+
+def next_product_offers(customer_baskets: DataFrame, baskets: DataFrame, pairs: DataFrame, n: int = 5) -> DataFrame:
+    """The ``n`` products to offer each customer next: those most like what the customer has bought.
+
+    ``pairs`` is ``products_bought_together``.  Two products are alike by the
+    share of their buyers who bought both.  Customers with equal baskets get
+    equal offers, so each basket is scored once.  The likeness is summed in
+    whole millionths before the shuffle.  Order: customer_id, offer_rank.
+    """
+    both = F.col("buyers_both")
+    likeness = (quotient(both, F.col("buyers_a") + F.col("buyers_b") - both, 6) * 1_000_000).cast("long")
+    sides = F.array(F.struct(F.col("product_a").alias("bought"), F.col("product_b").alias("product_id")),
+                    F.struct(F.col("product_b").alias("bought"), F.col("product_a").alias("product_id")))
+    alike = pairs.select(likeness.alias("likeness"), F.inline(sides)).where("likeness > 0")
+    items = baskets.select("basket_id", F.explode("basket").alias("bought"))
+    owned = items.select("basket_id", F.col("bought").alias("product_id"), F.lit(None).cast("long").alias("likeness"))
+    scores = (items.join(alike, "bought").select("basket_id", "product_id", "likeness").union(owned)
+              .groupBy("basket_id", "product_id").agg(F.sum("likeness").alias("score"), F.count_if(F.col("likeness").isNull()).alias("owned"))
+              .where("owned = 0"))
+    best = Window.partitionBy("basket_id").orderBy(F.col("score").desc(), "product_id")
+    offers = scores.withColumn("offer_rank", F.row_number().over(best)).where(F.col("offer_rank") <= n)
+    return (customer_baskets.join(baskets.select("basket", "basket_id"), "basket").join(offers, "basket_id")
+            .select("customer_id", "offer_rank", "product_id", (F.col("score").cast("decimal(20,0)") / F.lit(1_000_000)).cast("decimal(20,6)").alias("score"))
+            .orderBy("customer_id", "offer_rank"))

@@ -446,6 +446,22 @@ JOIN product_buyers a ON a.product_id = product_a JOIN product_buyers b ON b.pro
 (SELECT count(DISTINCT customer_id) AS everyone FROM bought)
 ORDER BY buyers_both DESC, product_a, product_b""")
 
+NEXT_PRODUCT_OFFERS_SQL = _with("""
+, bought AS (SELECT DISTINCT customer_id, product_id FROM report),
+product_buyers AS (SELECT product_id, count(*) AS buyers FROM bought GROUP BY product_id),
+alike AS (
+  SELECT x.product_id AS owned, y.product_id AS other, any_value(a.buyers) + any_value(b.buyers) - count(*) AS either,
+         (2000000 * count(*) + either) // (2 * either) AS likeness
+  FROM bought x JOIN bought y ON x.customer_id = y.customer_id AND x.product_id <> y.product_id
+  JOIN product_buyers a ON a.product_id = x.product_id JOIN product_buyers b ON b.product_id = y.product_id GROUP BY 1, 2)
+SELECT customer_id, CAST(row_number() OVER offers AS INTEGER) AS offer_rank, product_id,
+       CAST(CAST(score AS DECIMAL(20,6)) * 0.000001 AS DECIMAL(20,6)) AS score
+FROM (SELECT customer_id, other AS product_id, sum(likeness) AS score FROM bought JOIN alike ON owned = product_id
+      GROUP BY 1, 2 HAVING sum(likeness) > 0) s
+WHERE NOT EXISTS (SELECT 1 FROM bought b WHERE b.customer_id = s.customer_id AND b.product_id = s.product_id)
+WINDOW offers AS (PARTITION BY customer_id ORDER BY score DESC, product_id)
+QUALIFY offer_rank <= 5 ORDER BY customer_id, offer_rank""")
+
 _OUTLET_SALES = """
 , outlet_sales AS (
   SELECT r.*, o.outlet_id, o.opened_on FROM report r

@@ -11,6 +11,7 @@ from roastery.operators.reports import top_cities
 from roastery.schemas import SALES_COLUMNS, TOTAL
 
 GRACE_DAYS = 10
+FORECAST_MONTHS = 12
 
 
 def city_buyer_months(report: DataFrame) -> DataFrame:
@@ -89,3 +90,26 @@ def month_close_restatement(report: DataFrame) -> DataFrame:
     return (report.where("sale_date IS NOT NULL").groupBy(F.date_format("sale_date", "yyyy-MM").alias("month"))
             .agg(*side(True, "at_close"), *side(False, "now"))
             .select("*", change.alias("revenue_change")).orderBy("month"))
+
+
+def city_product_months(report: DataFrame) -> DataFrame:
+    """Units per city, product and month with dated sales."""
+    return (report.where("sale_date IS NOT NULL").groupBy("city_id", "product_id", F.trunc("sale_date", "month").alias("month"))
+            .agg(F.coalesce(F.sum("quantity"), F.lit(0)).alias("units")))
+
+
+def demand_forecast(months: DataFrame, month: str | None = None) -> DataFrame:
+    """Units that each city will buy of each product in ``month`` (YYYY-MM), by default the latest with sales.
+
+    The forecast is the mean of the twelve months before, or of as many as
+    there are: most pairs sell a few units a month, so one month alone says
+    little, and a whole year holds every season once.  Only earlier sales
+    count.  ``months`` is the stored result of ``city_product_months``.
+    """
+    target = F.lit(f"{month}-01").cast("date") if month else months.agg(F.max("month")).scalar()
+    before = months.where(F.col("month") < target)
+    age = F.months_between(target, "month")
+    span = F.least(F.lit(FORECAST_MONTHS), before.agg(F.max(age)).scalar())
+    recent = F.sum(F.when(age <= FORECAST_MONTHS, F.col("units")).otherwise(0))
+    return before.groupBy("city_id", "product_id").agg(recent.alias("units")).select(
+        "city_id", "product_id", F.greatest(F.col("units") / span, F.lit(0.0)).alias("forecast_units"))

@@ -18,7 +18,7 @@ ORDERED = {
     "monthly_trend", "monthly_growth", "monthly_moving_average", "repeat_buyers_by_city", "monthly_city_revenue",
     "rating_distribution_by_product", "rent_per_buyer_by_city", "late_delivery_audit",
     "cohort_retention", "products_bought_together", "outlet_performance", "like_for_like_growth", "city_action_plan",
-    "month_close_restatement",
+    "month_close_restatement", "next_product_offers",
 }
 
 
