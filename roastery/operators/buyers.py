@@ -82,6 +82,11 @@ def baskets(customer_baskets: DataFrame) -> DataFrame:
     return customer_baskets.groupBy("basket").agg(F.count(F.lit(1)).alias("customers"), F.min("customer_id").alias("basket_id"))
 
 
+def _spread(baskets: DataFrame) -> DataFrame:
+    """Baskets over all shuffle partitions: they are few bytes, but each yields many pairs."""
+    return baskets.repartition(int(baskets.sparkSession.conf.get("spark.sql.shuffle.partitions")), "basket_id")
+
+
 def products_bought_together(baskets: DataFrame) -> DataFrame:
     """Pairs of products that the same customers bought, with their lift.
 
@@ -89,7 +94,7 @@ def products_bought_together(baskets: DataFrame) -> DataFrame:
     they are shuffled; there are at most half the catalogue's size squared.
     Order: buyers_both descending, product_a, product_b.
     """
-    places = baskets.select("basket", "customers", F.posexplode("basket").alias("place", "product_a"))
+    places = _spread(baskets).select("basket", "customers", F.posexplode("basket").alias("place", "product_a"))
     pairs = (places.select("product_a", "customers", F.explode(F.expr("slice(basket, place + 2, size(basket))")).alias("product_b"))
              .groupBy("product_a", "product_b").agg(F.sum("customers").alias("buyers_both")))
     each = places.groupBy(F.col("product_a").alias("product")).agg(F.sum("customers").alias("buyers"))
@@ -107,19 +112,19 @@ def next_product_offers(customer_baskets: DataFrame, baskets: DataFrame, pairs:
 
     ``pairs`` is ``products_bought_together``.  Two products are alike by the
     share of their buyers who bought both.  Customers with equal baskets get
-    equal offers, so each basket is scored once.  The likeness is summed in
-    whole millionths before the shuffle.  Order: customer_id, offer_rank.
+    equal offers, so each basket is scored once, within one partition.  The
+    likeness is summed in whole millionths.  Order: customer_id, offer_rank.
     """
     both = F.col("buyers_both")
     likeness = (quotient(both, F.col("buyers_a") + F.col("buyers_b") - both, 6) * 1_000_000).cast("long")
     sides = F.array(F.struct(F.col("product_a").alias("bought"), F.col("product_b").alias("product_id")),
                     F.struct(F.col("product_b").alias("bought"), F.col("product_a").alias("product_id")))
     alike = pairs.select(likeness.alias("likeness"), F.inline(sides)).where("likeness > 0")
-    items = baskets.select("basket_id", F.explode("basket").alias("bought"))
-    owned = items.select("basket_id", F.col("bought").alias("product_id"), F.lit(None).cast("long").alias("likeness"))
-    scores = (items.join(alike, "bought").select("basket_id", "product_id", "likeness").union(owned)
-              .groupBy("basket_id", "product_id").agg(F.sum("likeness").alias("score"), F.count_if(F.col("likeness").isNull()).alias("owned"))
-              .where("owned = 0"))
+    items = _spread(baskets).select("basket_id", F.explode("basket").alias("bought"))
+    owned = baskets.select(F.explode("basket").alias("bought")).distinct().select(
+        F.lit(None).cast("long").alias("likeness"), "bought", F.col("bought").alias("product_id"))
+    scores = (items.join(alike.union(owned), "bought").groupBy("basket_id", "product_id")
+              .agg(F.sum("likeness").alias("score"), F.count_if(F.col("likeness").isNull()).alias("owned")).where("owned = 0"))
     best = Window.partitionBy("basket_id").orderBy(F.col("score").desc(), "product_id")
     offers = scores.withColumn("offer_rank", F.row_number().over(best)).where(F.col("offer_rank") <= n)
     return (customer_baskets.join(baskets.select("basket", "basket_id"), "basket").join(offers, "basket_id")
