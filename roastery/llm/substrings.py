@@ -5,9 +5,13 @@ the short word groups in it, the one with the least hash.  Equal windows have
 equal signatures, so it is enough to compare windows that share one.  They
 are read from their signature to their end, and on from their start, so all
 that meet in one tree begin alike: the signature is the prefix by which the
-suffixes are dealt out.  Where too many begin alike for one tree, a longer
-prefix, up to the whole window, deals them out further.  A node as deep as
-the window that a second document reaches is a repeat.
+suffixes are dealt out.  A node as deep as the window that a second document
+reaches is a repeat.
+
+Where too many documents have a signature for one tree, they are split over
+several.  Windows that are new to their tree then meet in a second search,
+dealt out by the longest prefix, the whole window.  There a
+window comes from one document of each tree, however many documents have it.
 """
 
 from __future__ import annotations
@@ -21,15 +25,18 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from roastery.llm.text import by_text, match, small_batches, to_batch, whole_text
+from roastery.llm.text import by_text, match, small_batches, stored, to_batch, whole_text
+from roastery.session import scratch_path
 
 WINDOW = 13
 SIGNATURE = 4  # words
-TREE_DOCS = 100_000  # documents with one signature that share a tree
+TREE_DOCS = 100_000  # documents with one signature that share a tree, about
 
-SUFFIX = pa.struct([("prefix", pa.int64()), ("start", pa.int32()), ("before", pa.int32()), ("words", pa.binary())])
-SUFFIX_TYPE = "array<struct<prefix: long, start: int, before: int, words: binary>>"
-SPAN = pa.schema([("doc_id", pa.int64()), ("hash", pa.int64()), ("start", pa.int32()), ("end", pa.int32())])
+SUFFIX = pa.struct([("prefix", pa.int64()), ("trees", pa.int32()), ("start", pa.int32()), ("before", pa.int32()), ("words", pa.binary())])
+SUFFIX_TYPE = "array<struct<prefix: long, trees: int, start: int, before: int, words: binary>>"
+SPAN = pa.schema([("doc_id", pa.int64()), ("hash", pa.int64()), ("start", pa.int32()), ("end", pa.int32()),
+                  ("prefix", pa.int64()), ("before", pa.int32()), ("words", pa.binary())])
+SPAN_TYPE = "doc_id long, hash long, start int, end int, prefix long, before int, words binary"
 CUT = pa.struct([("n_words", pa.int64()), ("n_removed", pa.int64()), ("kept", pa.string())])
 
 
@@ -76,47 +83,54 @@ class SuffixTree:
 
 
 def repeats(rows: Iterator[tuple], window: int) -> Iterator[list]:
-    """Spans of words that an earlier document has.  Rows of a prefix come together, in doc_id order."""
-    for _, group in groupby(rows, lambda r: r[0]):
-        trees: dict[int, SuffixTree] = {}
-        for _, doc_id, text_hash, start, before, line in group:
+    """Spans of words that an earlier document has.  Rows of a tree come together, in doc_id order.
+
+    If a prefix has several trees, also the windows that are new to this one,
+    with their longest prefix and their words, for the second search.
+    """
+    for _, group in groupby(rows, lambda r: r[:2]):
+        at_place: dict[int, SuffixTree] = {}
+        for _, _, trees, doc_id, text_hash, start, before, line in group:
             words, span = line.split(b" "), None
             for i in range(len(words) - window + 1):
                 at = before - i  # of the signature in this window
                 path = words[before : i + window] + words[i:before]
-                if trees.setdefault(at, SuffixTree()).add(path, doc_id) < doc_id:
+                if at_place.setdefault(at, SuffixTree()).add(path, doc_id) < doc_id:
                     if span and span[3] >= start + i:
                         span[3] = start + i + window
                     else:
                         if span:
                             yield span
-                        span = [doc_id, text_hash, start + i, start + i + window]
+                        span = [doc_id, text_hash, start + i, start + i + window, None, None, None]
+                elif trees > 1:
+                    longest = xxhash.xxh64_intdigest(b" ".join(path), at) - (1 << 63)
+                    yield [doc_id, text_hash, start + i, start + i + window, longest, at, b" ".join(words[i : i + window])]
             if span:
                 yield span
 
 
 def suffixes_of(window: int) -> Column:
-    """A column function: the suffixes of a text to compare, given its signatures shared with other documents."""
+    """A column function: the suffixes of a text to compare, given its signatures shared with other documents.
 
-    def suffixes(text: str, shared: set[int], crowded: set[int]) -> list[dict]:
+    Signatures that need several trees come with their number.
+    """
+
+    def suffixes(text: str, shared: set[int], split: dict[int, int]) -> list[dict]:
         words, found = text.encode().split(), []
         places, groups = signatures(words, window)
         starts = np.flatnonzero(np.diff(places, prepend=-1)).tolist()
         for a, b in zip(starts, [*starts[1:], len(places)]):
             place = int(places[a])
             key = int(groups[place])
-            if key in crowded:
-                for i in range(a, b):
-                    path = words[place : i + window] + words[i:place]
-                    longest = xxhash.xxh64_intdigest(b" ".join(path), place - i) - (1 << 63)
-                    found.append({"prefix": longest, "start": i, "before": place - i, "words": b" ".join(words[i : i + window])})
-            elif key in shared:
-                found.append({"prefix": key, "start": a, "before": place - a, "words": b" ".join(words[a : b - 1 + window])})
+            if key in shared or key in split:
+                found.append({"prefix": key, "trees": split.get(key, 1), "start": a, "before": place - a,
+                              "words": b" ".join(words[a : b - 1 + window])})
         return found
 
-    def batch(texts: pa.Array, shared: pa.Array, crowded: pa.Array) -> pa.Array:
-        rows = zip(texts.to_pylist(), shared.to_pylist(), crowded.to_pylist())
-        return pa.array([suffixes(t, set(s), set(c)) if s else [] for t, s, c in rows], pa.list_(SUFFIX))
+    def batch(texts: pa.Array, shared: pa.Array, split: pa.Array) -> pa.Array:
+        rows = zip(texts.to_pylist(), shared.to_pylist(), split.to_pylist())
+        return pa.array([suffixes(t, set(few or ()), {m["signature"]: m["trees"] for m in many or ()}) for t, few, many in rows],
+                        pa.list_(SUFFIX))
 
     return F.arrow_udf(batch, SUFFIX_TYPE)
 
@@ -152,11 +166,12 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     listed = by_text(distinct_signatures, pa.list_(pa.int64()), "array<long>")
     signed = texts.filter("doc_id IS NOT NULL").select("doc_id", F.explode(listed("text")).alias("signature"))
     alike = Window.partitionBy("signature")
+    trees = F.ceil(F.col("n") / TREE_DOCS).cast("int")
     shared = (signed.select("doc_id", "signature", F.min("doc_id").over(alike).alias("low"),
                             F.max("doc_id").over(alike).alias("high"), F.count("*").over(alike).alias("n"))
               .filter("low < high").groupBy("doc_id")
-              .agg(F.collect_list(F.when(F.col("n") <= TREE_DOCS, F.col("signature"))).alias("few"),
-                   F.collect_list(F.when(F.col("n") > TREE_DOCS, F.col("signature"))).alias("many")))
+              .agg(F.collect_list(F.when(trees == 1, F.col("signature"))).alias("few"),
+                   F.collect_list(F.when(trees > 1, F.struct("signature", trees.alias("trees")))).alias("many")))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, held = (row for b in batches for row in zip(*(c.to_pylist() for c in b.columns))), []
@@ -168,12 +183,16 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
         if held:
             yield to_batch(held, SPAN)
 
-    all_shared = F.concat("few", "many")
-    suffixes = (match(texts, shared, ["doc_id"])
-                .select("doc_id", F.xxhash64("text").alias("hash"), F.inline(suffixes_of(window)("text", all_shared, "many")))
-                .select("prefix", "doc_id", "hash", "start", "before", "words"))
-    spans = (suffixes.repartition("prefix").sortWithinPartitions("prefix", "doc_id")
-             .mapInArrow(search, "doc_id long, hash long, start int, end int"))
+    def searched(suffixes: DataFrame) -> DataFrame:
+        return (suffixes.select("prefix", "tree", "trees", "doc_id", "hash", "start", "before", "words")
+                .repartition("prefix", "tree").sortWithinPartitions("prefix", "tree", "doc_id").mapInArrow(search, SPAN_TYPE))
+
+    suffixes = (match(texts, shared, ["doc_id"], "inner")
+                .select("doc_id", F.xxhash64("text").alias("hash"), F.inline(suffixes_of(window)("text", "few", "many")))
+                .withColumn("tree", F.pmod(F.xxhash64("doc_id"), "trees").cast("int")))
+    first = stored(searched(suffixes), scratch_path(docs.sparkSession, "repeats"))
+    new = first.filter("words IS NOT NULL").withColumns({"tree": F.lit(0), "trees": F.lit(1)})
+    spans = first.filter("words IS NULL").union(searched(new))
     cuts = spans.groupBy("doc_id").agg(F.collect_list(F.struct("hash", "start", "end")).alias("cuts"))
     own = F.filter("cuts", lambda c: c.hash == F.xxhash64("text"))
     cut = F.arrow_udf(without_spans, "n_words long, n_removed long, kept string")

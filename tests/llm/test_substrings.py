@@ -27,7 +27,7 @@ def plain_removal(rows, window=13):
 
 @pytest.mark.parametrize("tree_docs", [substrings.TREE_DOCS, 2])
 def test_removed_words_equal_comparing_every_window(spark, documents, rows, tree_docs, monkeypatch):
-    monkeypatch.setattr(substrings, "TREE_DOCS", tree_docs)  # with 2, the longest prefixes are used too
+    monkeypatch.setattr(substrings, "TREE_DOCS", tree_docs)  # with 2, signatures are split over trees
     rng = random.Random(4)
     line = [rng.choice("abc") for _ in range(400)]  # few distinct words, so signatures tie and repeat
     made = [(20_000 + i, " ".join(line[rng.randrange(300) :][: rng.randrange(8, 80)])) for i in range(60)]
