@@ -23,7 +23,8 @@ CHUNK = 4096
 LEVEL = 3
 
 # Bytes from which a band holds; lowest and highest ratio of text to compressed size.
-BANDS = [(0, 0.0, 6.0), (512, 1.2, 6.0), (2048, 1.3, 8.0), (8192, 1.4, 10.0), (65536, 1.4, 14.0)]
+# Random base64 text, at 6 bits a character, stays below 1.34, and below 1.3 up to 2 KB.
+BANDS = [(0, 0.0, 6.0), (512, 1.3, 6.0), (2048, 1.5, 8.0), (8192, 1.5, 10.0), (65536, 1.5, 14.0)]
 # The share of a document's full chunks that may lie outside the band of their size.
 CHUNKS_OUTSIDE = 0.3
 
