@@ -2,7 +2,7 @@
 
 Text that zstandard shrinks far more than prose repeats itself; text that it
 hardly shrinks is random characters.  Both are judged on the whole document
-and on chunks of fixed size, with limits that depend on length, since longer
+and on chunks of up to 4 KB, with limits that depend on length, since longer
 texts compress better.
 """
 
@@ -25,7 +25,7 @@ LEVEL = 3
 # Bytes from which a band holds; lowest and highest ratio of text to compressed size.
 # Random base64 text, at 6 bits a character, stays below 1.34, and below 1.3 up to 2 KB.
 BANDS = [(0, 0.0, 6.0), (512, 1.3, 6.0), (2048, 1.5, 8.0), (8192, 1.5, 10.0), (65536, 1.5, 14.0)]
-# The share of a document's full chunks that may lie outside the band of their size.
+# The share of a document's bytes that may lie in chunks outside the band of their size.
 CHUNKS_OUTSIDE = 0.3
 
 SYMBOLS = b"#*$%&|<>"
@@ -67,8 +67,8 @@ def measures(text: str) -> dict:
     data = text.encode()
     words = data.split()
     lines = [line for line in data.split(b"\n") if line.strip()] if b"\n" in data else []
-    chunks = [data[i : i + CHUNK] for i in range(0, len(data) - CHUNK + 1, CHUNK)]
-    outside = sum(not in_band(c, ratio(c)) for c in chunks) / max(1, len(chunks))
+    chunks = [data[i : i + CHUNK] for i in range(0, len(data), CHUNK)]  # the last one may be shorter
+    outside = sum(len(c) for c in chunks if not in_band(c, ratio(c))) / max(1, len(data))
     whole = ratio(data)
     return {
         "n_words": len(words),
