@@ -19,14 +19,27 @@ from roastery.llm.text import match, stored, whole_text
 
 MALE = r"Mr|Herrn?|Monsieur|Señor|Sr|г-н"
 FEMALE = r"Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Sra|г-жа"
-NAME = r"\p{Lu}[\p{L}'-]*\p{L}"
-
-EMAIL = r"[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
+SPANISH = r"Señora?|Sra?"  # titles before names that end in two family names
+LETTER = r"[\p{L}\p{M}]"
+# Hyphens and apostrophes join parts of a name, but a possessive 's is none.
+JOINT = rf"(?:-|['’](?!s(?!{LETTER})))(?={LETTER})"
+NAME = rf"\p{{Lu}}(?:{LETTER}++|(?={JOINT}))(?:{JOINT}{LETTER}++)*+"
+INITIALS = r"(?:\p{Lu}\.)++"
+NO_NAME = rf"(?!(?:The|And|Of|For|From|With|Was|Has|She|They|But)(?!{LETTER}))"  # follow a name in headlines
+
+# Scripts written without spaces are apart, so that an address doesn't take in the sentence before it.
+UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}"
+MAIL_CHAR = rf"[\p{{L}}\p{{M}}\p{{N}}._%+\-&&[^{UNSPACED}]]"
+HOST_CHAR = rf"[\p{{L}}\p{{M}}\p{{N}}\-&&[^{UNSPACED}]]"
+EMAIL = rf"(?:{MAIL_CHAR}++|[{UNSPACED}]++)@(?:{HOST_CHAR}++(?:\.{HOST_CHAR}++)++|[{UNSPACED}]++(?:\.[{UNSPACED}]++)++)"
 IP = r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?![\d]|\.\d)"
-PHONE = r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|(?<!\d)\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)"
+COUNTRY = r"1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3}"  # calling codes
+ABROAD = r"(?<!\d)(?:\+[1-9]|00[1-9]\d{0,2}[ ./-])(?:[ ()./-]{0,2}\d){7,14}(?!\d)"
+LOCAL = r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|(?<!\d)\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)"
+PHONE = rf"{LOCAL}|{ABROAD}"
 CARD = r"(?<![\d.])\d{4}[ -]?\d{4}[ -]?\d{4}[ -]?\d{1,7}(?!\d)"
 TAX_ID = r"(?<!\d)\d{3}-\d{2}-\d{4}(?!\d)"
-PERSON = rf"(?<!\p{{L}})(?:{MALE}|{FEMALE})\.? {NAME}(?: {NAME})?"
+PERSON = rf"(?<!\p{{L}})(?:{MALE}|{FEMALE})\.? (?:{INITIALS} )*+{NAME}(?: (?:{INITIALS} )*+{NO_NAME}{NAME})*+"
 ENTITY = "|".join([EMAIL, IP, PHONE, CARD, TAX_ID, PERSON])
 
 # Parts of invented names, by script.
@@ -77,8 +90,8 @@ def checked(body: Column) -> Column:
 def entity_parts(found: Column) -> Column:
     """What a match consists of: kind, key (equal for all ways of writing it), form as written, and the text before it.
 
-    A person's first and family names are parts of their own, so that a later
-    mention by family name alone stays the same person.
+    Each of a person's names is a part of its own, so that a later mention by
+    family name alone stays the same person.
     """
     def part(kind: Column | str, key: Column, form: Column = found, lead: Column = F.lit("")) -> Column:
         kind = F.lit(kind) if isinstance(kind, str) else kind
@@ -86,14 +99,16 @@ def entity_parts(found: Column) -> Column:
 
     title = F.regexp_extract(found, rf"^(?:{MALE}|{FEMALE})\.? ", 0)
     names = F.split(F.substr(found, F.length(title) + 1), " ")
-    first, family = names[0], F.element_at(names, -1)
     gender = F.when(title.rlike(rf"^(?:{MALE})\.? "), "male").otherwise("female")
-    person = F.when(F.size(names) > 1, F.array(part(gender, F.lower(first), first, title),
-                                               part("family", F.lower(family), family, F.lit(" "))))
+    families = F.when(title.rlike(rf"^(?:{SPANISH})\.? ") & (F.size(names) > 2), 2).otherwise(1)
+    person = F.transform(names, lambda name, i: part(F.when(i < F.size(names) - families, gender).otherwise("family"),
+                                                     F.lower(name), name, F.when(i == 0, title).otherwise(" ")))
+    dialled = digits(F.regexp_replace(found, r"\(0\)", ""))
+    phone = F.when(found.rlike(r"^(?:\+|00)"), F.regexp_replace(dialled, rf"^(?:00)?(?:{COUNTRY})", "")).otherwise(dialled)
     return (F.when(found.contains("@"), F.array(part("email", F.lower(found))))
-            .when(title != "", F.coalesce(person, F.array(part("family", F.lower(family), family, title))))
+            .when(title != "", person)
             .when(found.rlike(f"^{IP}$"), F.array(part("ip", found)))
-            .when(found.rlike(f"^(?:{PHONE})$"), F.array(part("phone", F.right(digits(found), F.lit(10)))))
+            .when(found.rlike(f"^(?:{PHONE})$"), F.array(part("phone", phone)))
             .when(found.rlike(f"^{TAX_ID}$"), F.array(part("tax", digits(found))))
             .otherwise(F.array(part("card", digits(found)))))
 
@@ -106,7 +121,7 @@ def surrogate(secret: str) -> Column:
 
     def letter(i: Column) -> Column:
         c, h = F.substr(key, i, F.lit(1)), F.conv(F.substr(digest, F.pmod(i * 2, F.lit(62)) + 1, F.lit(2)), 16, 10).cast("int")
-        return (F.when(c.rlike("[a-z]"), F.char(h % 26 + 97)).when(c.rlike("[0-9]"), (h % 10).cast("string")).otherwise(c))
+        return (F.when(c.rlike(LETTER), F.char(h % 26 + 97)).when(c.rlike(r"\p{N}"), (h % 10).cast("string")).otherwise(c))
 
     local = F.array_join(F.transform(F.sequence(F.lit(1), F.instr(key, "@")), letter), "")
     octets = [(number(digest, at, 254) + 1).cast("string") for at in (1, 9, 17, 25)]
@@ -122,7 +137,8 @@ def surrogate(secret: str) -> Column:
 
     return (F.when(kind == "email", F.concat(local, pick("example.com example.org example.net", digest, 41)))
             .when(kind == "ip", F.concat_ws(".", *octets))
-            .when(kind == "phone", F.concat(area, F.substring(numerals, 2, 2), exchange, F.substring(numerals, 5, 6)))
+            .when(kind == "phone", F.when(F.length(key) == 10, F.concat(area, F.substring(numerals, 2, 2), exchange, F.substring(numerals, 5, 6)))
+                  .otherwise(F.concat(area, F.substr(numerals, F.lit(2), F.length(key) - 1))))
             .when(kind == "tax", F.concat(F.lit("9"), F.substring(numerals, 2, 8)))
             .when(kind == "card", checked(F.concat(F.substring(key, 1, 1), F.substr(numerals, F.lit(2), F.length(key) - 2))))
             .when(key.rlike(r"\p{IsCyrillic}"), name("cyrillic")).otherwise(name("latin")))
@@ -145,17 +161,40 @@ def distinct_surrogates(entities: DataFrame, secret: str, folder: str) -> DataFr
         tried = tried.select("kind", "key", (F.col("attempt") + F.col("taken").cast("int")).alias("attempt"))
 
 
+def cased(new: Column, form: Column) -> Column:
+    """A new name with the capitals of the one it replaces; initials stay initials."""
+    initials = F.regexp_replace(form, F.lit(r"\p{Lu}"), F.upper(F.left(new, F.lit(1))))
+    return F.when(form.endswith("."), initials).when(form.rlike(r"\p{Ll}"), F.initcap(new)).otherwise(F.upper(new))
+
+
 def written(form: Column) -> Column:
     """The surrogate in the way the original was written."""
     kind, new = F.col("kind"), F.col("new")
     numerals = F.concat(F.substr(digits(form), F.lit(1), F.greatest(F.length(digits(form)) - F.length(new), F.lit(0))), new)
-    name = F.when(form.rlike(r"\p{Ll}"), F.initcap(new)).otherwise(F.upper(new))
-    return (F.when(kind.isin("email", "ip"), new).when(kind.isin("phone", "card", "tax"), filled(form, numerals)).otherwise(name))
+    return (F.when(kind.isin("email", "ip"), new).when(kind.isin("phone", "card", "tax"), filled(form, numerals)).otherwise(cased(new, form)))
+
+
+def known_names(replaced: Column) -> Column:
+    """A document's names, longer ones first, each once with the surrogate of its first mention.
+
+    ``replaced`` has the key, at, part and new of each mention, sorted.
+    """
+    once = F.filter(replaced, lambda n, i: ~F.get(replaced, i - 1).key.eqNullSafe(n.key))
+    return F.reverse(F.transform(once, lambda n: F.struct(n.key, n.new)))
+
+
+def with_names_replaced(piece: Column, names: Column, pattern: Column) -> Column:
+    """A piece of text with every untitled mention of ``names``, which ``pattern`` finds, replaced."""
+    found = F.regexp_extract_all(piece, pattern, F.lit(0))
+    new = lambda form: cased(F.element_at(names, F.lower(form)), form)
+    return F.array_join(F.zip_with(F.split(piece, pattern, -1), found, lambda gap, form: F.concat(
+        gap, F.when(form.isNull(), "").otherwise(F.coalesce(new(form), form)))), "")
 
 
 def replace_personal_data(docs: DataFrame, secret: str, folder: str) -> DataFrame:
     """Replace e-mail and IP addresses, phone, card and tax numbers, and titled names in every whole text.
 
+    A name that has a title somewhere in a document is replaced throughout it.
     Returns the columns of ``docs`` with the new text, and n_replaced, which
     replaces a column of this name.  A surrogate keeps the original's
     punctuation, country code and card type; names keep gender, script and
@@ -170,12 +209,22 @@ def replace_personal_data(docs: DataFrame, secret: str, folder: str) -> DataFram
                    .select("doc_id", "hash", "at", "part", "entity.*"), f"{folder}/entities")
     replaced = match(parts, distinct_surrogates(parts, secret, folder), ["kind", "key"])
     output = F.struct("at", "part", F.concat("lead", written(F.col("form"))).alias("new"))
-    changes = replaced.groupBy("doc_id", "hash").agg(F.array_sort(F.collect_set(output)).alias("changes"))
+    is_name = F.col("kind").isin("male", "female", "family") & ~F.col("form").endswith(".")
+    mention = F.when(is_name, F.struct("key", "at", "part", "new"))
+    changes = replaced.groupBy("doc_id", "hash").agg(F.array_sort(F.collect_set(output)).alias("changes"),
+                                                     F.array_sort(F.collect_set(mention)).alias("mentions"))
+    changes = changes.withColumn("names", F.when(F.size("mentions") > 0, known_names(F.col("mentions")))).drop("mentions")
+    known = F.array_join(F.transform("names", lambda n: n.key), "|")
+    pattern = F.concat(F.lit(rf"(?<!{LETTER})(?=\p{{Lu}})(?iu:"), known, F.lit(rf")(?!{LETTER})"))
+    changes = changes.withColumns({"pattern": pattern, "names": F.map_from_entries("names")})
     joined = match(rows, changes, ["doc_id", "hash"])
-    pieces = F.split("text", ENTITY, -1)
+    joined = joined.withColumn("pieces", F.when(F.col("changes").isNotNull(), F.split("text", ENTITY, -1)))
+    untitled = F.aggregate("pieces", F.lit(0), lambda n, p: n + F.regexp_count(p, F.col("pattern")))
+    number_of = F.size(F.filter("changes", lambda c: c.part == 0)) + F.when(F.col("names").isNotNull(), untitled).otherwise(0)
+    number_of = F.coalesce(number_of, F.lit(0)).cast("long")
+    clean = F.transform("pieces", lambda p: with_names_replaced(p, F.col("names"), F.col("pattern")))
+    joined = joined.withColumns({"number_of": number_of, "pieces": F.when(F.col("names").isNotNull(), clean).otherwise(F.col("pieces"))})
     changed = F.transform("changes", lambda c: F.concat(F.when(c.part == 0, F.get("pieces", c.at)).otherwise(""), c.new))
     text = F.concat(F.array_join(changed, ""), F.element_at("pieces", -1))
-    joined = joined.withColumn("pieces", F.when(F.col("changes").isNotNull(), pieces))
-    number_of = F.coalesce(F.size(F.filter("changes", lambda c: c.part == 0)), F.lit(0)).cast("long")
     return joined.select(F.col("doc").withField("text", F.coalesce(text, "text")).alias("doc"),
-                         number_of.alias("n_replaced")).select("doc.*", "n_replaced")
+                         F.col("number_of").alias("n_replaced")).select("doc.*", "n_replaced")

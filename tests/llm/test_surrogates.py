@@ -47,3 +47,20 @@ def test_odd_documents(documents, folder):
     assert found.columns == [*documents.columns, "n_replaced"] and found.count() == documents.count()
     assert found.filter("text rlike '555-[0-9]{4}.{0,3} *[a-z.]+[0-9]+@mail'").count() == 0
     assert surrogates.replace_personal_data(documents.limit(0), "key", folder + "2").count() == 0
+
+
+def test_all_of_a_name_goes_wherever_it_stands(spark, folder):
+    texts = ["Smith came. Mr John Michael Smith's car: SMITH, Smith-led, John and a smith. Mr. J. R. Smith; Smithson",
+             "Señor Juan García López met Señor García and López.", "Smith has no title here.",
+             "josé.garcia@x.org, 写信给lee@x.org", "+49 30 12345678 or 0049 30 12345678 or +33 1 23 45 67 89 or +44 (0)20 7946 0958."]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    new = {r.doc_id: r for r in surrogates.replace_personal_data(docs, "key", folder).collect()}
+    m = re.fullmatch(r"(\w+) came\. Mr (\w+) (\w+) (\w+)'s car: (\w+), (\w+)-led, (\w+) and a smith\. Mr\. [A-Z]\. [A-Z]\. (\w+); Smithson", new[0].text)
+    assert m and "Smith" != m[1] == m[4] == m[5].capitalize() == m[6] == m[8] and m[2] == m[7] != "John" and m[3] != "Michael"
+    assert m[5].isupper() and new[0].n_replaced == 6
+    m = re.fullmatch(r"Señor (\w+) (\w+) (\w+) met Señor (\w+) and (\w+)\.", new[1].text)
+    assert m and m[2] == m[4] != "García" and m[3] == m[5] != "López"
+    assert new[2].text == texts[2]
+    assert re.fullmatch(r"[a-z]{4}\.[a-z]{6}@example\.\w+, 写信给[a-z]{3}@example\.\w+", new[3].text) and "jos" not in new[3].text
+    m = re.fullmatch(r"\+49 (\d\d \d{8}) or 0049 (\d\d \d{8}) or \+33 (\d(?: \d\d){4}) or \+44 \(0\)(\d\d \d{4} \d{4})\.", new[4].text)
+    assert m and m[1] == m[2] != "30 12345678" and m[3] != "1 23 45 67 89" and m[4] != "20 7946 0958"
