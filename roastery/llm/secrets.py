@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -22,24 +23,79 @@ from roastery.llm.text import by_text, match, small_batches, stored, whole_text
 ASSIGN = re.compile(r"""(?ai:(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?)([A-Za-z0-9+/_.=-]+)""")
 ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 HEX = re.compile(r"[0-9a-f]{32,}")
-# Any other string that a key could be: long, with digits and letters, not part of a longer one.
-BARE = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{16,}")
+# Any other string that an assigned value could be.
+BARE = re.compile(r"[A-Za-z0-9+/_.=-]{8,}")
+NAMED_BITS = 26  # bits of a hash that tell, before the join, which bare strings may be known: a bitmap of 8 MB
 KINDS = ["assign", "access", "hex", "bare"]
 
 SPAN = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("hash", pa.binary())])
 SPANS_TYPE = "array<struct<kind: string, start: long, end: long, hash: binary>>"
 
 
-def candidates(text: str) -> list[dict]:
-    """All strings that could be credentials, by start and then kind.  Ends are exclusive."""
+def value(found: str) -> str:
+    """A credential without the full stops of its sentence."""
+    short = found.rstrip(".")
+    return short if len(short) >= 8 else found
+
+
+def digest(found: str) -> bytes:
+    return hashlib.sha256(found.encode()).digest()[:16]
+
+
+def place(hashed: bytes) -> int:
+    """Where the bitmap of named values has this hash."""
+    return int.from_bytes(hashed[:4]) >> 32 - NAMED_BITS
+
+
+def named(text: str) -> list[tuple[int, int, int, bytes]]:
+    """What the patterns find: start, kind, end and hash."""
     found = [(m.start(), 0, m.end(), m[2]) for m in ASSIGN.finditer(text) if len(m[2]) >= 8]
     found += [(m.start(), 1, m.end(), m[0]) for m in ACCESS.finditer(text)]
     found += [(m.start(), 2, m.end(), m[0]) for m in HEX.finditer(text)]
-    inside = sorted((a, b) for a, _, b, _ in found)
-    found += [(m.start(), 3, m.end(), m[0]) for m in BARE.finditer(text)
-              if not any(a < m.end() and m.start() < b for a, b in inside)]
-    return [{"kind": KINDS[k], "start": a, "end": b, "hash": hashlib.sha256(s.encode()).digest()[:16]}
-            for a, k, b, s in sorted(found)]
+    return [(a, k, b, digest(value(s))) for a, k, b, s in found]
+
+
+def bare(text: str) -> Iterator[tuple[int, str]]:
+    """Strings that could be a value standing alone: whole runs, what follows a name and =, and parts between dots."""
+    for m in BARE.finditer(text):
+        start, run = m.start(), m[0]
+        yield start, value(run)
+        name, equals, rest = run.partition("=")
+        if equals and len(rest) >= 8:
+            yield start + len(name) + 1, value(rest)
+        if "." in run.rstrip("."):
+            for part in run.split("."):
+                if len(part) >= 8:
+                    yield start, part
+                start += len(part) + 1
+
+
+def candidates(text: str, known: bytes) -> list[dict]:
+    """All strings that could be credentials, by start and then kind.  Ends are exclusive.
+
+    Bare ones are left out if the bitmap ``known`` shows that no pattern finds them anywhere.
+    """
+    found = named(text)
+    inside = [(a, b) for a, _, b, _ in found]
+    alone = set()
+    for start, s in bare(text):
+        hashed = digest(s)
+        at = place(hashed)
+        if known[at >> 3] >> (at & 7) & 1 and not any(a < start + len(s) and start < b for a, b in inside):
+            alone.add((start, 3, start + len(s), hashed))
+    return [{"kind": KINDS[k], "start": a, "end": b, "hash": h} for a, k, b, h in sorted([*found, *alone])]
+
+
+def named_bitmap(docs: DataFrame) -> bytes:
+    """A bit for each value that the patterns find in any text, by its hash; its size is fixed."""
+    places = by_text(lambda t: list({place(h) + 1 for *_, h in named(t)}), pa.list_(pa.int64()), "array<long>")
+    found = docs.select(F.explode(places(whole_text())).alias("place"))
+    blocks = found.groupBy(F.bitmap_bucket_number("place").alias("block")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bits"))
+    known = bytearray(1 << NAMED_BITS - 3)
+    for block, bits in blocks.collect():
+        known[(block - 1) * len(bits) : block * len(bits)] = bits
+    return bytes(known)
 
 
 def ownership(spans: DataFrame, example_owners: int) -> DataFrame:
@@ -66,10 +122,12 @@ def find_secrets(docs: DataFrame, folder: str, example_owners: int = 5) -> DataF
 
     A null text is empty.  A null owner or repository counts as one of its
     own.  Repeated rows give repeated results.  ``folder`` is a new folder
-    for what was found, so that texts are searched once.
+    for what was found.  Texts are searched twice: first for the values that
+    the patterns find, then for all their copies.
     """
     small_batches(docs.sparkSession)
-    search = by_text(candidates, pa.list_(SPAN), SPANS_TYPE)
+    known = docs.sparkSession.sparkContext.broadcast(named_bitmap(docs))
+    search = by_text(lambda t: candidates(t, known.value), pa.list_(SPAN), SPANS_TYPE)
     rows = stored(docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "owner", "repository",
                               search(whole_text()).alias("found")), f"{folder}/found")
     spans = rows.select("row", "owner", "repository", F.inline("found"))
