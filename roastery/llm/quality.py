@@ -22,6 +22,8 @@ from roastery.llm.text import by_text, match, small_batches, stored, whole_text
 
 LETTERS = re.compile(r"[^\W\d_]+")
 SYMBOLS = re.compile(r"[#*$%&|<>!]")
+ASCII = re.compile(r"[\x00-\x7f]+")
+ASCII_CAPITALS = re.compile(r"[A-Z]")
 MAX_LABELLED = 20_000  # labelled documents that the classifier is fitted on
 MAX_TRAITS = 200  # traits that it may use for a fault
 
@@ -31,10 +33,10 @@ def traits(text: str) -> set[str]:
     words = LETTERS.findall(text.lower())
     found = set(words)
     n, chunks = max(1, len(words)), max(1, text.count(" ") + text.count("\n"))
-    capitals = sum(map(str.isupper, text[:: max(1, len(text) // 2000)]))
+    capitals = len(ASCII_CAPITALS.findall(text)) + sum(map(str.isupper, "" if text.isascii() else ASCII.sub("", text)))
     shape = {
         "symbols": min(20, 10 * len(SYMBOLS.findall(text)) // chunks),
-        "capitals": 10 * capitals // max(1, min(len(text), 2000)),
+        "capitals": 10 * capitals // max(1, len(text)),
         "distinct": 10 * len(found) // n,
         "length": len(words).bit_length(),
     }

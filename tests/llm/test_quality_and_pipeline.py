@@ -52,3 +52,8 @@ def test_stages_keep_the_columns_and_end_in_token_files(spark):
         left = docs.count()
     result = corpus_pipeline.run(spark, folder)
     assert result.agg(F.max(F.col("start") + F.col("n_tokens")) == F.sum("n_tokens")).first()[0]
+
+
+def test_share_of_capitals_is_that_of_the_whole_text():
+    for text in ("Abcde" * 799, "Äbcde" * 799, "Ab" * 4000, "aB" * 4000):
+        assert f"<capitals {10 * sum(map(str.isupper, text)) // len(text)}>" in quality.traits(text)
