@@ -9,6 +9,7 @@ row for each length rather than on documents.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import accumulate, pairwise
 
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -54,20 +55,33 @@ def fit_counts(lengths: pd.DataFrame) -> pd.DataFrame:
     """How many documents of each length to take so that their words meet ``budget``.
 
     ``lengths`` has one row for each length of a source (size, n, budget).
-    An equal share of every length comes first, then the longest documents
-    that fit; the last words are a bounded knapsack over the documents left.
+    An equal share of every length comes first; what rounding leaves of it
+    goes on to the next shorter length, so the words stay within the budget
+    and short of it by less than the longest document.  Then come the longest
+    documents that fit, and the last words are a bounded knapsack.
     """
     lengths = lengths.sort_values("size", ascending=False, ignore_index=True)
     budget, total = int(lengths.budget[0]), int((lengths["size"] * lengths.n).sum())
     size, n = lengths["size"].tolist(), lengths.n.tolist()
-    take = [k * budget // total if total else 0 for k in n]
+    upto = [k * budget // total if total else 0 for k in accumulate(n, initial=0)]
+    take = [b - a for a, b in pairwise(upto)]
     left = budget - sum(s * k for s, k in zip(size, take))
     for i, s in enumerate(size):
         if left - s > FINE_WORDS:
             more = min(n[i] - take[i], (left - FINE_WORDS) // s)
             take[i] += more
             left -= more * s
-    for i, more in knapsack(size, [a - b for a, b in zip(n, take)], left):
+    while True:
+        chosen = knapsack(size, [a - b for a, b in zip(n, take)], left)
+        short = left - sum(size[i] * more for i, more in chosen)
+        wider = 2 * left + size[0]
+        if not short or not any(take) or wider > FINE_WORDS:
+            break
+        for i in reversed(range(len(size))):  # the shortest go back, for more ways to fit
+            back = min(take[i], -(-max(0, wider - left) // size[i]))
+            take[i] -= back
+            left += back * size[i]
+    for i, more in chosen:
         take[i] += more
     return lengths.assign(take=take)[["source", "size", "n", "take"]]
 

@@ -6,6 +6,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pandas as pd
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -105,3 +106,10 @@ def test_token_files_of_rows_without_id(spark, folder):
     assert [r.doc_id for r in found] == [None, None, -5, 3] and found[0].n_tokens == 1
     none = token_files.write_token_files(docs.limit(0), folder + "2", path, 1)
     assert token_files.read_token_files(none).count() == 0
+
+
+def test_rare_lengths_get_their_share():
+    lengths = pd.DataFrame({"source": "a", "size": range(1, 2001), "n": 1, "budget": 1_000_500})
+    fitted = mixing.fit_counts(lengths)
+    assert (fitted["size"] * fitted["take"]).sum() == 1_000_500 and fitted["take"].between(0, fitted.n).all()
+    assert 45 <= fitted[fitted["size"] > 1900]["take"].sum() <= 55
