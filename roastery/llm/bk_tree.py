@@ -4,6 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+BITS = (1 << 64) - 1
+
+
+def distance(a: int, b: int) -> int:
+    """In how many of 64 bits two numbers differ, signed or not."""
+    return ((a ^ b) & BITS).bit_count()
+
 
 class BKTree:
     """Fingerprints arranged so that each child hangs at its Hamming distance to the parent.
@@ -23,7 +30,7 @@ class BKTree:
             at = 0
             while True:
                 self.alive[at] += 1
-                edge = (prints[at] ^ prints[i]).bit_count()
+                edge = distance(prints[at], prints[i])
                 if edge not in self.children[at]:
                     self.children[at][edge] = i
                     self.parent[i] = at
@@ -42,11 +49,11 @@ class BKTree:
         found, todo = [], [0] if self.alive and self.alive[0] else []
         while todo:
             at = todo.pop()
-            distance = (self.prints[at] ^ query).bit_count()
-            if distance <= radius and not self.taken[at]:
+            apart = distance(self.prints[at], query)
+            if apart <= radius and not self.taken[at]:
                 found.append(at)
             children = self.children[at]
-            for edge in range(distance - radius, distance + radius + 1):
+            for edge in range(apart - radius, apart + radius + 1):
                 child = children.get(edge)
                 if child is not None and self.alive[child]:
                     todo.append(child)

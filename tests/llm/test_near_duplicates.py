@@ -41,14 +41,37 @@ def test_groups_equal_comparing_all_pairs(documents, rows, folder):
     assert {(r.doc_id, r.fingerprint, r.component_id) for r in found} == {(d, f"{p:016x}", group[d]) for d, p in prints.items()}
 
 
-@given(st.lists(st.integers(0, 1 << 12), unique=True, min_size=1, max_size=60), st.integers(0, 3))
+def bits_apart(a, b):
+    return ((a ^ b) % (1 << 64)).bit_count()
+
+
+# Few free bits, the sign among them, so that many prints are near each other.
+SIGNED = st.builds(lambda low, top, sign: low | top << 56 if sign else (low | top << 56) - (1 << 63), st.integers(0, 255), st.integers(0, 15), st.booleans())
+
+
+@given(st.lists(SIGNED, unique=True, min_size=1, max_size=60), st.integers(0, 3))
 def test_tree_links_connect_all_neighbours(prints, radius):
-    near = [(a, b) for a, b in combinations(prints, 2) if (a ^ b).bit_count() <= radius]
+    near = [(a, b) for a, b in combinations(prints, 2) if bits_apart(a, b) <= radius]
     links = list(BKTree(prints).links(radius))
-    assert all((a ^ b).bit_count() <= radius for a, b in links) and len(links) < len(prints)
+    assert all(bits_apart(a, b) <= radius for a, b in links) and len(links) < len(prints)
     assert groups_of(prints, links) == groups_of(prints, near)
 
 
+def test_planted_near_prints_are_all_linked(spark, folder):
+    """Thousands of signed 64-bit prints, each with a copy up to four bits away."""
+    rng = random.Random(7)
+    signed = lambda p: p - (p >> 63 << 64)
+    near = []
+    for _ in range(3000):
+        first = rng.getrandbits(64)
+        near.append((signed(first), signed(first ^ sum(1 << b for b in rng.sample(range(64), rng.randint(1, 4))))))
+    prints = spark.createDataFrame([(p,) for p in {p for pair in near for p in pair}], "print long")
+    links = [(r.a, r.b) for r in simhash.near_links(prints, 4).collect()]
+    assert all(bits_apart(a, b) <= 4 for a, b in links)
+    root = groups_of({p for pair in near for p in pair}, links)
+    assert all(root[a] == root[b] for a, b in near)
+
+
 def test_every_near_pair_shares_a_part():
     rng = random.Random(1)
     masks = [m % (1 << 64) for m in simhash.shares(4)]
