@@ -11,7 +11,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roastery.llm import benchmark_search, compression, mixing, quality, secrets, simhash, substrings, surrogates, token_files, warc
+from roastery.llm import (
+    benchmark_search, compression, mixing, nearest_vectors, periodic_runs, quality, secrets, simhash, spelling, substrings, surrogates,
+    token_files, warc,
+)
 from roastery.session import scratch_path
 
 END_ID = 1
@@ -93,3 +96,27 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """How many words each document loses to earlier ones, and a digest of those it keeps."""
     found = substrings.remove_repeats(table(spark, folder, "documents"))
     return found.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 most similar vectors of every twentieth one, by exact inner products of whole numbers."""
+    vectors = table(spark, folder, "embeddings")
+    return nearest_vectors.nearest(vectors, "vec_id", "embedding", F.col("vec_id") % 20 == 0)
+
+
+def spelling_variants(docs: DataFrame) -> DataFrame:
+    """Every word of at least five letters that occurs three times or more, with the common spelling that it leads to."""
+    return spelling.group_variants(spelling.vocabulary(docs), scratch_path(docs.sparkSession, "spelling"))
+
+
+def periodic_passages(docs: DataFrame) -> DataFrame:
+    """How much each document repeats itself: its most repetitive run, and digests of all runs and of the words left without them."""
+    longer = lambda best, run: best.isNull() | (run.length * best.period > best.length * run.period)
+    top = F.aggregate("runs", F.lit(None).cast("struct<start: long, length: long, period: long>"),
+                      lambda best, run: F.when(longer(best, run), run).otherwise(best))
+    lines = F.array_join(F.transform("runs", lambda r: F.concat(F.concat_ws(",", r.start, r.length, r.period), F.lit("\n"))), "")
+    found = periodic_runs.collapse_runs(docs.select("doc_id", "text")).withColumn("top", top)
+    return found.select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "top.*",
+        F.expr("top.length * 1000 div top.period").alias("exponent_milli"),
+        F.sha2(lines, 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
