@@ -80,8 +80,8 @@ def judged(docs: DataFrame, labels: DataFrame, carried: list[str] | None = None)
     return quality.judge_quality(docs, labels, scratch_path(docs.sparkSession, "quality"), "source", "lang", carried)
 
 
-def documents_with_surrogates(spark: SparkSession, folder: str, secret: str = "change me") -> DataFrame:
-    """All documents with personal data replaced; ``secret`` keys the surrogates."""
+def documents_with_surrogates(spark: SparkSession, folder: str, secret: str) -> DataFrame:
+    """All documents with personal data replaced; whoever knows ``secret`` can compute the surrogates."""
     return surrogates.replace_personal_data(table(spark, folder, "documents"), secret, scratch_path(spark, "surrogates"))
 
 

@@ -64,3 +64,39 @@ def test_all_of_a_name_goes_wherever_it_stands(spark, folder):
     assert re.fullmatch(r"[a-z]{4}\.[a-z]{6}@example\.\w+, 写信给[a-z]{3}@example\.\w+", new[3].text) and "jos" not in new[3].text
     m = re.fullmatch(r"\+49 (\d\d \d{8}) or 0049 (\d\d \d{8}) or \+33 (\d(?: \d\d){4}) or \+44 \(0\)(\d\d \d{4} \d{4})\.", new[4].text)
     assert m and m[1] == m[2] != "30 12345678" and m[3] != "1 23 45 67 89" and m[4] != "20 7946 0958"
+
+
+def test_crowded_numbers_stay_distinct(spark, folder):
+    rows = [("phone", f"{i:05}") for i in range(60_000)] + [("phone", str(i)) for i in range(10)]
+    found = surrogates.distinct_surrogates(spark.createDataFrame(rows, "kind string, key string"), "key", folder).collect()
+    assert len({r.new for r in found}) == len(rows) and all(len(r.new) == len(r.key) for r in found)
+    assert sum(r.new == r.key for r in found) < 20
+
+
+def test_shuffled_addresses_and_cards_stay_distinct(spark):
+    rows = [("ip", f"{i % 256}.{i // 256}.0.255") for i in range(5000)] + [("card", f"4{i:012}") for i in range(5000)]
+    entities = spark.createDataFrame(rows, "kind string, key string").selectExpr("*", "0 AS attempt", "true AS crowded")
+    found = entities.withColumn("new", surrogates.surrogate("key")).collect()
+    assert len({r.new for r in found}) == len(rows)
+    assert all(re.fullmatch(r"4\d{12}", r.new) if r.kind == "card" else all(0 <= int(b) < 256 for b in r.new.split(".")) for r in found)
+
+
+def test_short_addresses_get_longer_when_they_run_out(spark, folder):
+    rows = [("email", f"{a}@mail{i}.org") for a in "abc" for i in range(200)]
+    found = surrogates.distinct_surrogates(spark.createDataFrame(rows, "kind string, key string"), "key", folder).collect()
+    assert len({r.new for r in found}) == len(rows)
+
+
+def test_names_keep_their_script_and_titles_are_many(spark, folder):
+    texts = ["Mr Νίκος Παπάς", "Dr Anna Weber and Herr Prof. Dr. Weber", "Mr 王 met 王.", "Mrs 김민지, Dr محمد x", "Dr. Oleg Petrov, Dr. Olga Petrov"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    new = {r.doc_id: r.text for r in surrogates.replace_personal_data(docs, "key", folder).collect()}
+    assert re.fullmatch(r"Mr [Α-Ω][α-ω]+ [Α-Ω][α-ω]+", new[0]) and "Νίκος" not in new[0] and "Παπάς" not in new[0]
+    m = re.fullmatch(r"Dr (\w+a) (\w+) and Herr Prof\. Dr\. (\w+)", new[1])
+    assert m and m[1] != "Anna" and m[2] == m[3] != "Weber"
+    m = re.fullmatch(r"Mr ([一-龥]) met ([一-龥])\.", new[2])
+    assert m and m[1] == m[2] != "王"
+    m = re.fullmatch(r"Mrs ([가-힣]{3}), Dr ([\u0628-\u063a]{4}) x", new[3])
+    assert m and m[1] != "김민지"
+    m = re.fullmatch(r"Dr\. (\w+) (\w+), Dr\. (\w+a) (\w+)", new[4])
+    assert m and m[2] == m[4] and m[1] != m[3]
