@@ -15,15 +15,15 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from roastery.llm.text import WORD, match, stored, whole_text
+from roastery.llm.text import WORD, match, small_batches, stored, whole_text
 
 FINE_WORDS = 1 << 16  # the last words of a budget, which dynamic programming fits exactly where it can
 BUCKET_DOCS = 10_000  # documents of one length that are ranked together
 
 
 def sized(docs: DataFrame) -> DataFrame:
-    """doc_id, source and size (words) of each document; a null text has none."""
-    return docs.select("doc_id", "source", F.regexp_count(whole_text(), F.lit(WORD)).cast("long").alias("size"))
+    """doc_id, source, size (words) and a hash of the text of each document; a null text has no words."""
+    return docs.select("doc_id", "source", F.xxhash64("text").alias("hash"), F.regexp_count(whole_text(), F.lit(WORD)).cast("long").alias("size"))
 
 
 def source_targets(sizes: DataFrame, weights: Sequence[int], most: float) -> DataFrame:
@@ -122,6 +122,12 @@ def mix_sources(docs: DataFrame, folder: str, weights: Sequence[int] = (1, 2, 3)
     empty mix.  ``folder`` is a new folder for the sizes, which are computed
     once.
     """
+    return mixed_rows(docs, folder, weights, most, seed).drop("hash")
+
+
+def mixed_rows(docs: DataFrame, folder: str, weights: Sequence[int] = (1, 2, 3), most: int = 3, seed: int = 42) -> DataFrame:
+    """What ``mix_sources`` returns, with a hash of each document's text."""
+    small_batches(docs.sparkSession)
     sizes = stored(sized(docs), f"{folder}/sizes")
     targets = stored(source_targets(sizes, weights, most), f"{folder}/targets")
 
@@ -137,20 +143,20 @@ def mix_sources(docs: DataFrame, folder: str, weights: Sequence[int] = (1, 2, 3)
     place = F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(1 << 40))
     bucket = F.floor(place / float(1 << 40) * F.ceil(F.col("n") / BUCKET_DOCS))
     spread = match(sizes, counts, ["source", "size"]).select(
-        "doc_id", "source", "size", F.coalesce("take", F.lit(0)).alias("take"), place.alias("place"),
+        "doc_id", "hash", "source", "size", F.coalesce("take", F.lit(0)).alias("take"), place.alias("place"),
         F.coalesce(bucket, F.lit(0)).alias("bucket"))
     kind = ["source", "size", "bucket"]
-    inside = Window.partitionBy(*kind).orderBy("place", "doc_id")
+    inside = Window.partitionBy(*kind).orderBy("place", "doc_id", "hash")
     earlier = Window.partitionBy("source", "size").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     some = spread.filter("take > 0")
     buckets = (some.groupBy(*kind).agg(F.count("*").alias("docs"))
                .withColumn("before", F.coalesce(F.sum("docs").over(earlier), F.lit(0))).drop("docs"))
     ranked = match(some.withColumn("rank", F.row_number().over(inside)), buckets, kind)
     extra = (F.col("rank") + F.col("before") <= F.col("take")).cast("long")
-    mixed = (ranked.withColumn("extra", extra).select("doc_id", "source", "size", "extra")
-             .unionByName(spread.filter("take = 0").select("doc_id", "source", "size", F.lit(0).cast("long").alias("extra"))))
+    mixed = (ranked.withColumn("extra", extra).select("doc_id", "hash", "source", "size", "extra")
+             .unionByName(spread.filter("take = 0").select("doc_id", "hash", "source", "size", F.lit(0).cast("long").alias("extra"))))
     return match(mixed, targets, ["source"]).select(
-        "doc_id", "size", "source_size", "target", (F.col("size") * (passes.cast("long") + F.col("extra"))).alias("taken"))
+        "doc_id", "hash", "size", "source_size", "target", (F.col("size") * (passes.cast("long") + F.col("extra"))).alias("taken"))
 
 
 def mixed_documents(docs: DataFrame, folder: str, **settings) -> DataFrame:
@@ -159,7 +165,12 @@ def mixed_documents(docs: DataFrame, folder: str, **settings) -> DataFrame:
     Repeats of a document have an equal doc_id.  Documents without words are
     left out.
     """
-    mix = mix_sources(docs, folder, **settings).filter("taken > 0")
-    times = mix.groupBy("doc_id").agg(F.max(F.col("taken") / F.col("size")).cast("int").alias("times"))
-    rows = match(docs.select("doc_id", F.struct("*").alias("row")), times, ["doc_id"], "inner")
+    mix = mixed_rows(docs, folder, **settings).filter("taken > 0")
+    same = ["doc_id", "hash"]
+    times = mix.groupBy(*same).agg(F.count("*").alias("rows"), F.sum(F.col("taken") / F.col("size")).cast("int").alias("times"))
+    rows = match(docs.select("doc_id", F.xxhash64("text").alias("hash"), F.struct("*").alias("row")), times, same, "inner")
+    # Rows that share id and text share what was taken of them.
+    turn = F.row_number().over(Window.partitionBy(*same).orderBy("times"))
+    shared = rows.filter("rows > 1").withColumn("times", F.expr("times div rows").cast("int") + (turn <= F.col("times") % F.col("rows")).cast("int"))
+    rows = rows.filter("rows = 1").unionByName(shared).filter("times > 0")
     return rows.select("row", F.explode(F.sequence(F.lit(1), "times"))).select("row.*")

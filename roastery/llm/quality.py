@@ -104,24 +104,36 @@ def chance(odds: Column) -> Column:
     return 1 / (1 + F.exp(-odds))
 
 
-def site_rates(scored: DataFrame, fault: str) -> DataFrame:
-    """The share of faulty documents under each host and path, drawn towards wider ones where there are few."""
-    paths = scored.groupBy("host", "path").agg(F.count("*").alias("n"), F.sum(fault).alias("bad"))
-    hosts = paths.groupBy("host").agg(F.sum("n").alias("host_n"), F.sum("bad").alias("host_bad"))
-    whole = hosts.agg(F.sum("host_n").alias("n"), F.sum("host_bad").alias("bad"), F.count("*").alias("hosts"),
-                      F.sum(F.col("host_n") * F.col("host_n").cast("double")).alias("squares"),
-                      F.sum(F.col("host_bad") ** 2 / F.col("host_n")).alias("spread")).first()
-    if not whole.n:
-        return paths.select("host", "path", F.lit(0.5).alias("rate"))
-    mean = min(max(whole.bad / whole.n, 1e-4), 1 - 1e-4)
-    noise = mean * (1 - mean)
-    # The variance between hosts beyond what chance gives, and from it how many documents the prior weighs.
-    excess = whole.spread - whole.n * mean * mean - (whole.hosts - 1) * noise
-    between = max(excess / max(whole.n - whole.squares / whole.n, 1.0), 1e-6)
-    weight = min(max(noise / between - 1, 2.0), 1e5)
-    host_rate = (F.col("host_bad") + weight * mean) / (F.col("host_n") + weight)
-    rate = (F.col("bad") + weight * host_rate) / (F.col("n") + weight)
-    return match(paths, hosts, ["host"]).select("host", "path", rate.alias("rate"))
+def with_priors(scored: DataFrame, shares: dict[str, float]) -> DataFrame:
+    """Add for each fault its prior ("prior of ..."): the share of faulty documents where a document was found.
+
+    ``scored`` has host, path and each fault's chance, and ``shares`` how
+    common each fault is among labels, which counts as one more document.  A
+    path's share is drawn towards that of its host, and this towards that of
+    all, where there are few documents.  No document counts towards its own
+    prior.
+    """
+    sums = lambda level, below: [F.sum(f"`{below} {c}`").alias(f"{level} {c}") for c in ("n", *shares)]
+    paths = scored.groupBy("host", "path").agg(F.count("*").alias("path n"), *[F.sum(f).alias(f"path {f}") for f in shares])
+    hosts = paths.groupBy("host").agg(*sums("host", "path"))
+    squares = [F.sum(F.col(f"host {f}") ** 2 / F.col("host n")).alias(f"spread {f}") for f in shares]
+    whole = hosts.agg(*sums("all", "host"), *squares, F.count("*").alias("hosts"),
+                      F.sum(F.col("host n") * F.col("host n").cast("double")).alias("squares")).first()
+    n = max(whole["all n"] or 0, 1)
+    rows = match(scored, match(paths, hosts, ["host"]), ["host", "path"])
+    for fault, share in shares.items():
+        bad = whole[f"all {fault}"] or 0.0
+        mean = min(max(bad / n, 1e-4), 1 - 1e-4)
+        noise = mean * (1 - mean)
+        # The variance between hosts beyond what chance gives, and from it how many documents the prior weighs.
+        excess = (whole[f"spread {fault}"] or 0.0) - n * mean * mean - (whole.hosts - 1) * noise
+        between = max(excess / max(n - (whole.squares or 0.0) / n, 1.0), 1e-6)
+        weight = min(max(noise / between - 1, 2.0), 1e5)
+        prior = (bad - F.col(fault) + share) / n
+        for level in ("host", "path"):
+            prior = (F.col(f"{level} {fault}") - F.col(fault) + weight * prior) / (F.col(f"{level} n") - 1 + weight)
+        rows = rows.withColumn(f"prior of {fault}", F.greatest(F.lit(1e-6), F.least(F.lit(1 - 1e-6), prior)))
+    return rows.drop(*[f"{level} {c}" for level in ("host", "path") for c in ("n", *shares)])
 
 
 def judge_quality(docs: DataFrame, labels: DataFrame, folder: str, host: str, path: str, carried: list[str] | None = None,
@@ -150,10 +162,9 @@ def judge_quality(docs: DataFrame, labels: DataFrame, folder: str, host: str, pa
     scored = stored(docs.select(F.struct(*columns).alias("doc"), F.col(host).alias("host"), F.col(path).alias("path"),
                                 score(whole_text()).alias("own")), f"{folder}/scored")
     share = labels.agg(*[F.avg(F.col(f).cast("double")).alias(f) for f in faults]).first()
-    shares = {f: log((share[f] or 0.01) / (1.001 - (share[f] or 0.01))) for f in faults}
-    for fault in faults:
-        own = F.col(f"own.{fault}")
-        rates = site_rates(scored.select("host", "path", chance(own + shares[fault]).alias(fault)), fault)
-        scored = match(scored, rates, ["host", "path"]).withColumn(fault, chance(own + log_odds(F.col("rate")))).drop("rate")
+    shares = {f: min(max(share[f] or 0.01, 0.001), 0.999) for f in faults}
+    own = lambda f: F.col(f"own.{f}")
+    scored = with_priors(scored.withColumns({f: chance(own(f) + log(s / (1 - s))) for f, s in shares.items()}), shares)
+    scored = scored.withColumns({f: chance(own(f) + log_odds(F.col(f"prior of {f}"))) for f in faults})
     kept = F.greatest(F.lit(0.0), *faults) < limit
     return scored.select("doc.*", *faults, kept.alias("kept"))

@@ -2,15 +2,17 @@
 
 Every string that could be a credential is hashed, and the hashes are counted
 over the whole corpus by distinct repositories and owners.  A string that many
-owners have is an example from some manual; one that a single owner has looks
-live, and is then also reported where it stands without a telling word
-before it.
+owners have, or a few owners in many repositories, is an example from some
+manual.  One that a single owner has looks live, however many of the owner's
+repositories share it, and is then also reported where it stands without a
+telling word before it.
 """
 
 from __future__ import annotations
 
 import hashlib
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -75,13 +77,21 @@ def candidates(text: str, known: bytes) -> list[dict]:
 
     Bare ones are left out if the bitmap ``known`` shows that no pattern finds them anywhere.
     """
-    found = named(text)
-    inside = [(a, b) for a, _, b, _ in found]
+    found, starts, ends = named(text), [], []
+    for a, _, b, _ in sorted(found):  # the stretches that they cover
+        if ends and a < ends[-1]:
+            ends[-1] = max(b, ends[-1])
+        else:
+            starts.append(a)
+            ends.append(b)
     alone = set()
     for start, s in bare(text):
         hashed = digest(s)
         at = place(hashed)
-        if known[at >> 3] >> (at & 7) & 1 and not any(a < start + len(s) and start < b for a, b in inside):
+        if not known[at >> 3] >> (at & 7) & 1:
+            continue
+        after = bisect_right(ends, start)
+        if after == len(ends) or starts[after] >= start + len(s):
             alone.add((start, 3, start + len(s), hashed))
     return [{"kind": KINDS[k], "start": a, "end": b, "hash": h} for a, k, b, h in sorted([*found, *alone])]
 
@@ -98,17 +108,17 @@ def named_bitmap(docs: DataFrame) -> bytes:
     return bytes(known)
 
 
-def ownership(spans: DataFrame, example_owners: int) -> DataFrame:
+def ownership(spans: DataFrame, example_owners: int, example_repositories: int) -> DataFrame:
     """Each candidate hash with its distinct repositories and owners, and whether it is an example."""
     places = spans.groupBy("hash", "owner", "repository").agg(F.count("*").alias("times"),
                                                               F.max(F.col("kind") != "bare").alias("named"))
     owners = places.groupBy("hash", "owner").agg(F.count("*").alias("repositories"), F.max("named").alias("named"))
     return owners.groupBy("hash").agg(
         F.sum("repositories").alias("repositories"), F.count("*").alias("owners"), F.max("named").alias("named"),
-    ).withColumn("example", F.col("owners") >= example_owners)
+    ).withColumn("example", (F.col("owners") >= example_owners) | (F.col("owners") > 1) & (F.col("repositories") >= example_repositories))
 
 
-def find_secrets(docs: DataFrame, folder: str, example_owners: int = 5) -> DataFrame:
+def find_secrets(docs: DataFrame, folder: str, example_owners: int = 5, example_repositories: int = 10) -> DataFrame:
     """List the credentials of every whole text.
 
     ``docs`` has doc_id, text, owner and repository.  Returns doc_id, the
@@ -116,7 +126,7 @@ def find_secrets(docs: DataFrame, folder: str, example_owners: int = 5) -> DataF
     base_sha256 (of those spans), spans (kind:start:end in code points, end
     exclusive, by start and then kind, comma-joined), and n_live and n_example
     (how many of the spans look live, or are copied by ``example_owners`` or
-    more).  Beside the patterns' spans, ``spans`` has the kind bare: a string
+    more, or by several into ``example_repositories`` or more).  Beside the patterns' spans, ``spans`` has the kind bare: a string
     that the patterns find in another document, standing alone here, unless
     it is an example.
 
@@ -131,7 +141,7 @@ def find_secrets(docs: DataFrame, folder: str, example_owners: int = 5) -> DataF
     rows = stored(docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "owner", "repository",
                               search(whole_text()).alias("found")), f"{folder}/found")
     spans = rows.select("row", "owner", "repository", F.inline("found"))
-    judged = match(spans, ownership(spans, example_owners), ["hash"])
+    judged = match(spans, ownership(spans, example_owners, example_repositories), ["hash"])
     order = F.array_position(F.array(*map(F.lit, KINDS)), F.col("kind"))
     shown = (F.col("kind") != "bare") | (F.col("named") & ~F.col("example"))
     listed = judged.filter(shown).groupBy("row").agg(F.array_sort(F.collect_list(F.struct(

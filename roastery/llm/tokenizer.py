@@ -10,6 +10,7 @@ import numpy as np
 from roastery.llm.text import LOWER_ASCII
 
 MARKS = string.punctuation.replace("'", "")
+LONGEST_KEPT = 64  # bytes of a word that is worth remembering
 
 
 class WordEncoder(dict):
@@ -51,7 +52,8 @@ class WordEncoder(dict):
                 found = self.packed([t.id for t in self.tokenizer.model.tokenize(text.translate(self.pieces))])
         else:
             found = self.packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
-        self[word] = found
+        if len(word) <= LONGEST_KEPT:
+            self[word] = found
         return found
 
     def packed(self, ids: list[int]) -> bytes:

@@ -56,6 +56,23 @@ def test_mixed_documents_repeat_rows(documents, folder):
     assert max(Counter(r.doc_id for r in mixed.collect()).values()) > 1
 
 
+def test_rows_without_or_with_shared_ids_are_mixed_one_by_one(spark, folder):
+    rows = [(None, f"word{i} " * (1 + i % 20), "a") for i in range(300)] + [(1, "same text", "b")] * 40 + [(2, "other " * 9, "b")] * 100
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    words = Counter()
+    for r in mixing.mixed_documents(docs, folder).collect():
+        words[r.source] += len(r.text.split())
+    targets = {r.target: r.source_size for r in mixing.mix_sources(docs, folder + "2").select("target", "source_size").distinct().collect()}
+    assert sorted(words.values()) == pytest.approx(sorted(targets), rel=0.05)
+
+
+def test_long_words_are_not_remembered():
+    from roastery.llm.tokenizer import WordEncoder
+
+    encoder = WordEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    assert encoder.ids("short " + "x" * 10_000) and set(encoder) == {b"short"}
+
+
 def test_mix_of_nothing(documents, folder):
     assert mixing.mix_sources(documents.limit(0), folder).count() == 0
 

@@ -28,13 +28,47 @@ def test_held_out_documents_are_judged_well(tables, folder):
     assert r.clean_kept > 0.99 and r.foul_kept < 0.15 and r.faulty_kept < 0.1  # of some 2,000 labels
 
 
+def plain_priors(rows, share):
+    """Each row's prior, from the rows without it."""
+    hosts = {}
+    for host, _, bad in rows:
+        n, total = hosts.get(host, (0, 0.0))
+        hosts[host] = n + 1, total + bad
+    n, bad = len(rows), sum(r[2] for r in rows)
+    mean = bad / n
+    excess = sum(b * b / m for m, b in hosts.values()) - n * mean**2 - (len(hosts) - 1) * mean * (1 - mean)
+    between = max(excess / max(n - sum(m * m for m, _ in hosts.values()) / n, 1), 1e-6)
+    weight = min(max(mean * (1 - mean) / between - 1, 2), 1e5)
+    found = {}
+    for i, row in enumerate(rows):
+        others = rows[:i] + rows[i + 1 :]
+        prior = (sum(r[2] for r in others) + share) / n
+        for same in (lambda r: r[0] == row[0], lambda r: r[:2] == row[:2]):
+            near = [r[2] for r in others if same(r)]
+            prior = (sum(near) + weight * prior) / (len(near) + weight)
+        found[row] = prior
+    return found
+
+
 def test_sites_with_few_documents_lean_on_wider_ones(spark):
     rows = [("a", "x", 0.9)] * 300 + [("a", "new", 0.1), ("b", "x", 0.1)] * 1 + [("c", "x", 0.05)] * 300 + [(None, None, 0.5)]
-    rates = {(r.host, r.path): r.rate for r in quality.site_rates(spark.createDataFrame(rows, "host string, path string, bad double"), "bad").collect()}
+    found = quality.with_priors(spark.createDataFrame(rows, "host string, path string, bad double"), {"bad": 0.2}).collect()
+    priors = {(r.host, r.path, r.bad): r["prior of bad"] for r in found}
+    assert len(found) == len(rows) and priors == pytest.approx(plain_priors(rows, 0.2))
+    rates = {k[:2]: v for k, v in priors.items()}
     assert rates["a", "x"] > 0.85 and rates["c", "x"] < 0.1
     assert rates["a", "new"] > rates["b", "x"] > rates["c", "x"] and (None, None) in rates
 
 
+def test_a_lone_page_has_no_say_in_its_prior(spark):
+    def prior(own):
+        rows = [("lone", "x", own)] + [("a", "x", 0.1), ("b", "x", 0.7)] * 5
+        found = quality.with_priors(spark.createDataFrame(rows, "host string, path string, bad double"), {"bad": 0.2})
+        return found.filter("host = 'lone'").first()["prior of bad"]
+
+    assert prior(0.02) == pytest.approx(prior(0.99))
+
+
 def test_odd_rows_and_missing_labels(documents, tables, folder):
     none = tables[1].limit(0)
     found = quality.judge_quality(documents, none, folder, "source", "lang")
