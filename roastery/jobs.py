@@ -10,11 +10,14 @@ sub-folder.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import date
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from roastery.operators import audits, buyers, current, feed, merge, outlets, planning, reconcile, reports, trends
+from roastery.operators import audits, buyers, current, dashboards, feed, history, lookalikes, merge, outlets, planning, reconcile, reports, trends
 from roastery.plans import publish as publishing
 from roastery.plans import views, withdraw
 from roastery.plans.pipeline import SalesPipeline, enrich_sales
@@ -363,7 +366,21 @@ def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
 
 def next_product_offers(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
     each, distinct = _baskets(spark, folder)
-    return buyers.next_product_offers(each, distinct, buyers.products_bought_together(distinct), n)
+    pairs = store(buyers.products_bought_together(distinct), scratch_path(spark, "product_pairs"))
+    return buyers.next_product_offers(each, distinct, pairs, n)
+
+
+def trailing_quarter_spend(spark: SparkSession, folder: str, span: int = 90) -> DataFrame:
+    return buyers.trailing_spend(pipeline(spark, folder).report, span)
+
+
+def repeat_purchase_forecast(spark: SparkSession, folder: str, day: date | None = None) -> DataFrame:
+    days = buyers.purchase_days(pipeline(spark, folder).report)
+    return buyers.repeat_purchase_forecast(store(days, scratch_path(spark, "purchase_days")), day)
+
+
+def likely_duplicate_customers(spark: SparkSession, folder: str) -> DataFrame:
+    return lookalikes.likely_duplicate_customers(pipeline(spark, folder).merged_customers)
 
 
 def _outlet_sales(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
@@ -380,6 +397,11 @@ def like_for_like_growth(spark: SparkSession, folder: str) -> DataFrame:
     return outlets.like_for_like_growth(*_outlet_sales(spark, folder))
 
 
+def outlet_opening_effect(spark: SparkSession, folder: str, span: int = 90) -> DataFrame:
+    sales, listed = _outlet_sales(spark, folder)
+    return outlets.outlet_opening_effect(store(outlets.outlet_days(sales), scratch_path(spark, "outlet_days")), listed, span)
+
+
 def city_action_plan(spark: SparkSession, folder: str, n: int = 3) -> DataFrame:
     months = planning.city_buyer_months(pipeline(spark, folder).report)
     return planning.city_action_plan(store(months, scratch_path(spark, "city_months")), n)
@@ -390,12 +412,45 @@ def demand_forecast(spark: SparkSession, folder: str, month: str | None = None)
     return planning.demand_forecast(store(units, scratch_path(spark, "city_product_months")), month)
 
 
+def product_promotion_plan(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
+    units = planning.city_name_units(pipeline(spark, folder).report)
+    return planning.product_promotion_plan(store(units, scratch_path(spark, "city_name_units")), n)
+
+
 def month_close_restatement(spark: SparkSession, folder: str, grace_days: int = planning.GRACE_DAYS) -> DataFrame:
     p = pipeline(spark, folder)
     rows = enrich_sales(planning.sales_now_and_at_close(p.sales, grace_days), p.lookup, p.products)
     return planning.month_close_restatement(rows.where("has_customer AND has_product"))
 
 
+# --- dashboards and history ---------------------------------------------------
+
+def sales_cube(spark: SparkSession, folder: str) -> DataFrame:
+    cells = dashboards.sales_cells(pipeline(spark, folder).report)
+    return dashboards.sales_cube(store(cells, scratch_path(spark, "sales_cells")))
+
+
+def order_value_percentiles(spark: SparkSession, folder: str, percents: Sequence[int] = (10, 25, 50, 75, 90)) -> DataFrame:
+    return dashboards.order_value_percentiles(pipeline(spark, folder).report, percents)
+
+
+def sale_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The history table, written and read back."""
+    return store(history.sale_history(pipeline(spark, folder).sales), scratch_path(spark, "sale_history"))
+
+
+def published_version_changes(spark: SparkSession, folder: str, older: DataFrame | None = None, newer: DataFrame | None = None) -> DataFrame:
+    """Compare two versions of the clean sales, by default today's with the one of 90 days before the latest delivery."""
+    p = pipeline(spark, folder)
+    if newer is None:
+        newer = store(p.clean, scratch_path(spark, "newer_sales"))
+    if older is None:
+        latest = p.raw.sales.agg(F.max("ingested_at")).scalar()
+        early = p.sales.where(F.col("ingested_at") < latest - F.expr("INTERVAL '2160' HOUR"))
+        older = store(enrich_sales(current.upsert_current_sales(early), p.lookup, p.products).select(SALES_TABLE_COLUMNS), scratch_path(spark, "older_sales"))
+    return history.version_changes(older, newer)
+
+
 # --- feed -----------------------------------------------------------------
 
 def feed_file_reconciliation(spark: SparkSession, folder: str) -> DataFrame:

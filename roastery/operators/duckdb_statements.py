@@ -529,6 +529,88 @@ WITHDRAW_BAD_FILES_SQL = _with("SELECT * FROM current_sales").replace("FROM sale
     SELECT source_file FROM feed_batches b
     WHERE declared_rows IS DISTINCT FROM (SELECT count(*) FROM sale_records s WHERE s.source_file = b.source_file)))""")
 
+TRAILING_QUARTER_SPEND_SQL = _with("""
+, days AS (SELECT customer_id, sale_date, count(*) AS orders, sum(total_amount) AS spent FROM report WHERE sale_date IS NOT NULL GROUP BY 1, 2),
+sums AS (
+  SELECT a.customer_id, a.sale_date, CAST(sum(b.orders) FILTER (b.sale_date > a.sale_date - 90) AS BIGINT) AS trailing_orders,
+         CAST(coalesce(sum(b.spent) FILTER (b.sale_date > a.sale_date - 90), 0) AS DECIMAL(22,2)) AS trailing_spent,
+         CAST(coalesce(sum(b.spent) FILTER (b.sale_date <= a.sale_date - 90), 0) AS DECIMAL(22,2)) AS previous_spent
+  FROM days a JOIN days b ON a.customer_id = b.customer_id AND b.sale_date <= a.sale_date AND b.sale_date > a.sale_date - 180 GROUP BY 1, 2)
+SELECT *, CAST(trailing_spent - previous_spent AS DECIMAL(23,2)) AS spent_change FROM sums ORDER BY customer_id, sale_date""")
+
+SALE_HISTORY_SQL = _with("""
+, moments AS (
+  SELECT * FROM loaded_sales QUALIFY row_number() OVER (PARTITION BY sale_id, ingested_at ORDER BY source_file DESC NULLS LAST,
+    quantity DESC NULLS LAST, total_amount DESC NULLS LAST, rating DESC NULLS LAST, product_id DESC NULLS LAST,
+    customer_id DESC NULLS LAST, sale_date DESC NULLS LAST) = 1),
+compared AS (
+  SELECT *, md5(concat_ws('|', coalesce(CAST(sale_date AS VARCHAR), '-'), coalesce(CAST(product_id AS VARCHAR), '-'), coalesce(CAST(quantity AS VARCHAR), '-'),
+         coalesce(CAST(customer_id AS VARCHAR), '-'), coalesce(CAST(total_amount AS VARCHAR), '-'), coalesce(CAST(rating AS VARCHAR), '-'))) AS content FROM moments),
+starts AS (SELECT * FROM compared QUALIFY content IS DISTINCT FROM lag(content) OVER (PARTITION BY sale_id ORDER BY ingested_at))
+SELECT sale_id, CAST(row_number() OVER w AS INTEGER) AS version, sale_date, product_id, quantity, customer_id, total_amount, rating, source_file,
+       ingested_at AS valid_from, lead(ingested_at) OVER w AS valid_to
+FROM starts WINDOW w AS (PARTITION BY sale_id ORDER BY ingested_at) ORDER BY sale_id, version""")
+
+_CLEAN_TABLES = "SELECT sale_id, sale_date, product_id, quantity, customer_id, total_amount, rating FROM repaired"
+PUBLISHED_VERSION_CHANGES_SQL = f"""
+WITH newer AS ({_with(_CLEAN_TABLES)}),
+older AS ({_with(_CLEAN_TABLES).replace("FROM sale_records)", "FROM sale_records WHERE ingested_at < (SELECT max(ingested_at) FROM sale_records) - INTERVAL 2160 HOUR)")})
+SELECT coalesce(n.sale_id, o.sale_id) AS sale_id,
+       CASE WHEN o.sale_id IS NULL THEN 'added' WHEN n.sale_id IS NULL THEN 'removed' ELSE 'changed' END AS change,
+       CASE WHEN o.sale_id IS NULL OR n.sale_id IS NULL THEN [] ELSE list_filter([
+         {", ".join(f"CASE WHEN n.{c} IS DISTINCT FROM o.{c} THEN '{c}' END" for c in ["sale_date", "product_id", "quantity", "customer_id", "total_amount", "rating"])}
+       ], lambda x: x IS NOT NULL) END AS changed_columns,
+       n.sale_date, n.product_id, n.quantity, n.customer_id, n.total_amount, n.rating
+FROM newer n FULL JOIN older o ON n.sale_id = o.sale_id
+WHERE n.sale_id IS NULL OR o.sale_id IS NULL OR
+      (n.sale_date, n.product_id, n.quantity, n.customer_id, n.total_amount, n.rating)
+      IS DISTINCT FROM (o.sale_date, o.product_id, o.quantity, o.customer_id, o.total_amount, o.rating)
+ORDER BY 1"""
+
+PRODUCT_PROMOTION_PLAN_SQL = _with(f"""
+, best AS (SELECT * FROM name_groups ORDER BY units DESC NULLS LAST, product_name NULLS FIRST LIMIT 5),
+here AS (SELECT city_id, {name_key_sql('product_name')} AS name_key, sum(quantity) AS units FROM report GROUP BY 1, 2),
+plan AS (
+  SELECT b.product_name, c.city_id, CAST(coalesce(h.units, 0) AS BIGINT) AS units_sold,
+         CAST(coalesce(c.items_sold, 0) AS HUGEINT) * b.units AS share, (SELECT CAST(sum(quantity) AS HUGEINT) FROM report) AS every
+  FROM best b CROSS JOIN city_kpis c
+  LEFT JOIN here h ON h.city_id IS NOT DISTINCT FROM c.city_id AND h.name_key IS NOT DISTINCT FROM b.name_key)
+SELECT product_name, city_id, units_sold, {ratio_sql('share', 'every')} AS expected_units,
+       CAST({ratio_sql('share', 'every')} - units_sold AS DECIMAL(23,2)) AS missing_units
+FROM plan WHERE units_sold * every < share
+ORDER BY missing_units DESC, product_name NULLS FIRST, city_id NULLS FIRST""")
+
+OUTLET_OPENING_EFFECT_SQL = _with(f"""{_OUTLET_SALES}
+, dated AS (SELECT outlet_id, sale_date, total_amount FROM outlet_sales WHERE outlet_id IS NOT NULL AND sale_date IS NOT NULL),
+openings AS (
+  SELECT * FROM outlet_directory WHERE opened_on - 90 >= (SELECT min(sale_date) FROM dated) AND opened_on + 89 <= (SELECT max(sale_date) FROM dated)),
+sums AS (
+  SELECT o.outlet_id, o.city_id, o.opened_on,
+         CAST(coalesce(sum(total_amount) FILTER (s.outlet_id = o.outlet_id AND sale_date >= o.opened_on), 0) AS DECIMAL(22,2)) AS own_revenue,
+         {", ".join(f"CAST(coalesce(sum(total_amount) FILTER (s.outlet_id <> o.outlet_id AND d.opened_on <= o.opened_on - 90 "
+                    f"AND d.city_id {near} o.city_id AND sale_date {side} o.opened_on), 0) AS DECIMAL(22,2)) AS {name}"
+                    for name, near, side in [("neighbours_before", "=", "<"), ("neighbours_after", "=", ">="),
+                                             ("others_before", "<>", "<"), ("others_after", "<>", ">=")])}
+  FROM openings o LEFT JOIN dated s ON sale_date BETWEEN o.opened_on - 90 AND o.opened_on + 89 LEFT JOIN outlet_directory d ON d.outlet_id = s.outlet_id
+  GROUP BY ALL),
+growth AS (
+  SELECT *, {ratio_sql('(neighbours_after - neighbours_before) * 100', 'neighbours_before')} AS neighbours_percent,
+         {ratio_sql('(others_after - others_before) * 100', 'others_before')} AS others_percent FROM sums)
+SELECT outlet_id, city_id, opened_on, own_revenue, neighbours_before, neighbours_after, neighbours_percent, others_percent,
+       CAST(neighbours_percent - others_percent AS DECIMAL(24,2)) AS effect_percent FROM growth ORDER BY outlet_id""")
+
+# What jobs that estimate the number of buyers are held against.
+CITY_BUYERS = _with("SELECT city_id, count(*) AS orders, count(DISTINCT customer_id) AS buyers FROM report GROUP BY city_id")
+MONTHLY_BUYERS = _with("""SELECT strftime(sale_date, '%Y-%m') AS month, count(*) AS orders, count(DISTINCT customer_id) AS buyers
+FROM report WHERE sale_date IS NOT NULL GROUP BY 1""")
+CUBE_WITH_ALL_BUYERS = _with(f"""
+, dated AS (SELECT *, strftime(sale_date, '%Y-%m') AS month FROM report)
+SELECT month, city_id, product_id, grouping(month) = 1 AS all_months, grouping(city_id) = 1 AS all_cities, grouping(product_id) = 1 AS all_products,
+       count(*) AS orders, count(DISTINCT customer_id) AS unique_customers, CAST(sum(quantity) AS BIGINT) AS items_sold,
+       CAST(sum(total_amount) AS DECIMAL(22,2)) AS revenue, {ratio_sql('sum(total_amount)', 'count(*)')} AS aov,
+       {ratio_sql('sum(rating)', 'count(rating)')} AS avg_rating
+FROM dated GROUP BY CUBE (month, city_id, product_id) HAVING count(*) > 0""")
+
 # Statements by job name.
 STATEMENTS = {
     name[: -len("_SQL")].lower(): value

@@ -68,3 +68,40 @@ def like_for_like_growth(sales: DataFrame, outlets: DataFrame) -> DataFrame:
                     ratio((F.col("established_revenue") - F.col("year_ago_revenue")) * 100, "year_ago_revenue")
                     .alias("like_for_like_percent"))
             .orderBy("month"))
+
+
+def outlet_days(sales: DataFrame) -> DataFrame:
+    """Revenue of each outlet and day with sales, from which ``outlet_opening_effect`` reads all it needs."""
+    return (sales.where("outlet_id IS NOT NULL AND sale_date IS NOT NULL").groupBy("outlet_id", "sale_date")
+            .agg(F.sum("total_amount").alias("revenue")))
+
+
+def outlet_opening_effect(days: DataFrame, outlets: DataFrame, span: int = 90) -> DataFrame:
+    """What each new outlet sold in its first ``span`` days, and how its neighbours' revenue changed against other cities'.
+
+    ``days`` is the stored result of ``outlet_days``.  Every opening is spread
+    over the days around it, which meet each outlet's revenue of that day.
+    Neighbours and the outlets that they are compared with had opened before
+    those days.  Openings without all of these days on record have no row.
+    Order: outlet_id.
+    """
+    known = days.agg(F.min("sale_date").alias("first"), F.max("sale_date").alias("last"))
+    before, until = F.date_sub("opened_on", span), F.date_add("opened_on", span - 1)
+    openings = (outlets.select("outlet_id", "city_id", "opened_on")
+                .where((before >= known.select("first").scalar()) & (until <= known.select("last").scalar())))
+    around = openings.select("outlet_id", "city_id", "opened_on", F.explode(F.sequence(before, until)).alias("sale_date"))
+    sellers = days.join(outlets.select("outlet_id", F.col("city_id").alias("seller_city"), F.col("opened_on").alias("seller_opened")), "outlet_id")
+    met = around.join(sellers.withColumnRenamed("outlet_id", "seller"), "sale_date")
+    own = F.col("seller") == F.col("outlet_id")
+    after = F.col("sale_date") >= F.col("opened_on")
+    near = F.col("seller_city") == F.col("city_id")
+    settled = ~own & (F.col("seller_opened") <= before)
+    sums = {"own_revenue": own & after, "neighbours_before": settled & near & ~after, "neighbours_after": settled & near & after,
+            "others_before": settled & ~near & ~after, "others_after": settled & ~near & after}
+    found = met.groupBy("outlet_id").agg(*[F.sum(F.when(rows, F.col("revenue"))).alias(name) for name, rows in sums.items()])
+    found = openings.join(found, "outlet_id", "left").select(
+        "outlet_id", "city_id", "opened_on", *[F.coalesce(name, F.lit(0)).cast(TOTAL).alias(name) for name in sums])
+    growth = lambda who: ratio((F.col(f"{who}_after") - F.col(f"{who}_before")) * 100, f"{who}_before")
+    return (found.withColumns({"neighbours_percent": growth("neighbours"), "others_percent": growth("others")})
+            .withColumn("effect_percent", (F.col("neighbours_percent") - F.col("others_percent")).cast("decimal(24,2)"))
+            .drop("others_before", "others_after").orderBy("outlet_id"))

@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roastery.functions import ratio
+from roastery.functions import name_key, ratio
 from roastery.operators.current import version_struct
 from roastery.operators.reports import top_cities
-from roastery.schemas import SALES_COLUMNS, TOTAL
+from roastery.schemas import RATIO, SALES_COLUMNS, TOTAL
 
 GRACE_DAYS = 10
 FORECAST_MONTHS = 12
+PROMOTION_PLAN = "product_name string, city_id int, units_sold bigint, expected_units decimal(23,2), missing_units decimal(23,2)"
 
 
 def city_buyer_months(report: DataFrame) -> DataFrame:
@@ -113,3 +114,35 @@ def demand_forecast(months: DataFrame, month: str | None = None) -> DataFrame:
     recent = F.sum(F.when(age <= FORECAST_MONTHS, F.col("units")).otherwise(0))
     return before.groupBy("city_id", "product_id").agg(recent.alias("units")).select(
         "city_id", "product_id", F.greatest(F.col("units") / span, F.lit(0.0)).alias("forecast_units"))
+
+
+def city_name_units(report: DataFrame) -> DataFrame:
+    """Units of each product name in each city, from which ``product_promotion_plan`` reads all it needs."""
+    per_id = report.groupBy("city_id", "product_id", "product_name").agg(F.sum("quantity").alias("units"))
+    return per_id.groupBy("city_id", name_key("product_name").alias("name_key")).agg(
+        F.min("product_name").alias("product_name"), F.sum("units").alias("units"))
+
+
+def product_promotion_plan(units: DataFrame, n: int = 5) -> DataFrame:
+    """The cities where the ``n`` products with the most units sell less than their share.
+
+    ``units`` is the stored result of ``city_name_units``.  A city's share of
+    a product is the city's share of all units.  Order: missing_units
+    descending, product_name, city_id, NULLs first.
+    """
+    wide = "decimal(38,0)"
+    best = (units.groupBy("name_key").agg(F.min("product_name").alias("name"), F.sum("units").alias("everywhere"))
+            .orderBy(F.col("everywhere").desc_nulls_last(), F.col("name").asc_nulls_first()).limit(n).collect())
+    if not best:
+        return units.sparkSession.createDataFrame([], PROMOTION_PLAN)
+    in_city = [F.struct(F.lit(p.name).cast("string").alias("product_name"), F.lit(p.everywhere or 0).cast(wide).alias("everywhere"),
+                        F.coalesce(F.sum(F.when(F.col("name_key").eqNullSafe(F.lit(p.name_key)), F.col("units"))), F.lit(0)).alias("units_sold")) for p in best]
+    cities = units.groupBy("city_id").agg(F.coalesce(F.sum("units"), F.lit(0)).cast(wide).alias("bought"), F.array(*in_city).alias("products"))
+    every = units.agg(F.coalesce(F.sum("units"), F.lit(0)).cast(wide)).scalar()
+    share = (F.col("bought") * F.col("everywhere")).cast(wide)
+    expected = ratio(share, every)
+    return (cities.select("city_id", "bought", F.inline("products"))
+            .where((F.col("units_sold").cast(wide) * every).cast(wide) < share)
+            .select("product_name", "city_id", "units_sold", expected.alias("expected_units"),
+                    (expected - F.col("units_sold")).cast(RATIO).alias("missing_units"))
+            .orderBy(F.col("missing_units").desc(), F.col("product_name").asc_nulls_first(), F.col("city_id").asc_nulls_first()))

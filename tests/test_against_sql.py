@@ -18,7 +18,8 @@ ORDERED = {
     "monthly_trend", "monthly_growth", "monthly_moving_average", "repeat_buyers_by_city", "monthly_city_revenue",
     "rating_distribution_by_product", "rent_per_buyer_by_city", "late_delivery_audit",
     "cohort_retention", "products_bought_together", "outlet_performance", "like_for_like_growth", "city_action_plan",
-    "month_close_restatement", "next_product_offers",
+    "month_close_restatement", "next_product_offers", "trailing_quarter_spend", "sale_history", "published_version_changes",
+    "product_promotion_plan", "outlet_opening_effect",
 }
 
 
