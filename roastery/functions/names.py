@@ -11,7 +11,7 @@ from __future__ import annotations
 import re
 import sys
 import unicodedata
-from functools import lru_cache, reduce
+from functools import lru_cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -39,6 +39,9 @@ def name_key(col: Column | str) -> Column:
     letters = folded_letters()
     single = {c: new for c, new in letters.items() if len(new) == 1 and ord(c) < 1 << 16}
     longer = {c: new for c, new in letters.items() if len(new) > 1}
-    spelled = reduce(lambda text, c: F.replace(text, F.lit(c), F.lit(longer[c])), longer, name)
-    name = F.when(name.rlike(f"[{''.join(longer)}]"), spelled).otherwise(name)
-    return F.regexp_replace(F.translate(name, "".join(single), "".join(single.values())), f"[{ACCENTS}]", "")
+    spellings = F.create_map(*[F.lit(text) for pair in longer.items() for text in pair])
+    spelled = F.array_join(F.transform(F.split(name, ""), lambda c: F.coalesce(F.element_at(spellings, c), c)), "")
+    full = F.when(name.rlike(f"[{''.join(longer)}]"), spelled).otherwise(name)
+    full = F.regexp_replace(F.translate(full, "".join(single), "".join(single.values())), f"[{ACCENTS}]", "")
+    # Most names have only ASCII letters, which folding merely turns into lower case.
+    return F.when(F.octet_length(name) == F.length(name), F.lower(name)).otherwise(full)
