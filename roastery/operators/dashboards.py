@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roastery.functions import ratio
+from roastery.operators.reports import SKETCH_BITS
 from roastery.schemas import MONEY, TOTAL
 
-SKETCH_BITS = 14  # distinct buyers are estimated to within about 1%
 PERCENTILE_STEPS = 1000  # a percentile's rank is right to one part in so many
 
 CUBE = {"month": "all_months", "city_id": "all_cities", "product_id": "all_products"}

@@ -19,7 +19,7 @@ from roastery.schemas import REPORT_COLUMNS, TOTAL
 
 # Approximate distinct counts use HyperLogLog++ with this relative standard
 # deviation: three deviations stay within 5% of the exact count.
-APPROX_RSD = 0.01
+SKETCH_BITS = 14  # distinct buyers are estimated to within about 1%
 
 
 # --- the reporting view ---------------------------------------------------
@@ -170,6 +170,10 @@ def rent_per_buyer_by_city(city: DataFrame, cities: DataFrame) -> DataFrame:
     )
 
 
+def estimated_buyers() -> Column:
+    return F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", F.lit(SKETCH_BITS)))
+
+
 def approx_city_buyers(report: DataFrame) -> DataFrame:
     """Exact orders and estimated distinct buyers per city.
 
@@ -180,7 +184,7 @@ def approx_city_buyers(report: DataFrame) -> DataFrame:
     return (
         report.groupBy("city_id")
         .agg(F.count(F.lit(1)).alias("orders"),
-             F.approx_count_distinct("customer_id", APPROX_RSD).alias("approx_unique_customers"))
+             estimated_buyers().alias("approx_unique_customers"))
         .orderBy(F.col("orders").desc(), F.col("city_id").asc())
     )
 

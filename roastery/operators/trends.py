@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roastery.functions import ratio
-from roastery.operators.reports import APPROX_RSD
+from roastery.operators.reports import estimated_buyers
 from roastery.schemas import TOTAL
 
 
@@ -66,7 +66,7 @@ def approx_monthly_buyers(report: DataFrame) -> DataFrame:
     return (
         _months(report).groupBy("month")
         .agg(F.count(F.lit(1)).alias("orders"),
-             F.approx_count_distinct("customer_id", APPROX_RSD).alias("approx_unique_customers"))
+             estimated_buyers().alias("approx_unique_customers"))
         .orderBy("month")
     )
 
