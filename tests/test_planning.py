@@ -32,9 +32,9 @@ def test_cohorts_count_calendar_months(report):
 
 def test_offers_leave_out_what_a_customer_has(report):
     # Customers 1 and 11 both have products 1 and 2; customer 2 has only 3, which nobody pairs.
-    each = buyers.customer_baskets(report)
-    distinct = buyers.baskets(each)
-    pairs = buyers.products_bought_together(distinct)
+    each = buyers.customer_baskets(report).cache()
+    distinct = buyers.baskets(each).cache()
+    pairs = buyers.products_bought_together(distinct).cache()
     assert rows(pairs) == [(1, 2, 2, 2, 2, D("1.5000"))]
     assert rows(buyers.next_product_offers(each, distinct, pairs)) == []
 
