@@ -8,15 +8,18 @@ that meet in one tree begin alike: the signature is the prefix by which the
 suffixes are dealt out.  A node as deep as the window that a second document
 reaches is a repeat.
 
-Where too many documents have a signature for one tree, they are split over
-several.  Windows that are new to their tree then meet in a second search,
-dealt out by the longest prefix, the whole window.  There a
-window comes from one document of each tree, however many documents have it.
+A suffix that a document repeats is compared once, with all its places.
+
+Where a signature has too many suffixes for one tree, its documents are split
+over several.  Windows that are new to their tree then meet again under the
+longest prefix, the whole window, as digests of 128 bits.  There a window
+comes from one document of each tree, however many documents have it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Callable, Iterator
 from itertools import groupby
 
 import numpy as np
@@ -25,18 +28,20 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from roastery.llm.text import by_text, match, small_batches, stored, to_batch, whole_text
+from roastery.llm.text import match, small_batches, stored, to_batch, whole_text
 from roastery.session import scratch_path
 
 WINDOW = 13
 SIGNATURE = 4  # words
-TREE_DOCS = 100_000  # documents with one signature that share a tree, about
-
-SUFFIX = pa.struct([("prefix", pa.int64()), ("trees", pa.int32()), ("start", pa.int32()), ("before", pa.int32()), ("words", pa.binary())])
-SUFFIX_TYPE = "array<struct<prefix: long, trees: int, start: int, before: int, words: binary>>"
-SPAN = pa.schema([("doc_id", pa.int64()), ("hash", pa.int64()), ("start", pa.int32()), ("end", pa.int32()),
-                  ("prefix", pa.int64()), ("before", pa.int32()), ("words", pa.binary())])
-SPAN_TYPE = "doc_id long, hash long, start int, end int, prefix long, before int, words binary"
+TREE_SUFFIXES = 5_000  # suffixes with one signature that share a tree, about
+
+PLACES = pa.list_(pa.int32())
+SUFFIX = pa.struct([("prefix", pa.int64()), ("trees", pa.int32()), ("places", PLACES), ("before", pa.int32()), ("words", pa.binary())])
+SUFFIX_TYPE = "array<struct<prefix: long, trees: int, places: array<int>, before: int, words: binary>>"
+# Words ``start`` to ``end`` after each of ``places``; ``window`` is set where a later search decides.
+SPAN = pa.schema([("doc_id", pa.int64()), ("hash", pa.int64()), ("places", PLACES), ("start", pa.int32()), ("end", pa.int32()),
+                  ("window", pa.binary())])
+SPAN_TYPE = "doc_id long, hash long, places array<int>, start int, end int, window binary"
 CUT = pa.struct([("n_words", pa.int64()), ("n_removed", pa.int64()), ("kept", pa.string())])
 
 
@@ -86,46 +91,60 @@ def repeats(rows: Iterator[tuple], window: int) -> Iterator[list]:
     """Spans of words that an earlier document has.  Rows of a tree come together, in doc_id order.
 
     If a prefix has several trees, also the windows that are new to this one,
-    with their longest prefix and their words, for the second search.
+    with their digests.
     """
     for _, group in groupby(rows, lambda r: r[:2]):
         at_place: dict[int, SuffixTree] = {}
-        for _, _, trees, doc_id, text_hash, start, before, line in group:
+        for _, _, trees, doc_id, text_hash, places, before, line in group:
             words, span = line.split(b" "), None
             for i in range(len(words) - window + 1):
                 at = before - i  # of the signature in this window
                 path = words[before : i + window] + words[i:before]
                 if at_place.setdefault(at, SuffixTree()).add(path, doc_id) < doc_id:
-                    if span and span[3] >= start + i:
-                        span[3] = start + i + window
+                    if span and span[4] >= i:
+                        span[4] = i + window
                     else:
                         if span:
                             yield span
-                        span = [doc_id, text_hash, start + i, start + i + window, None, None, None]
+                        span = [doc_id, text_hash, places, i, i + window, None]
                 elif trees > 1:
-                    longest = xxhash.xxh64_intdigest(b" ".join(path), at) - (1 << 63)
-                    yield [doc_id, text_hash, start + i, start + i + window, longest, at, b" ".join(words[i : i + window])]
+                    yield [doc_id, text_hash, places, i, i + window, xxhash.xxh3_128_digest(b" ".join(words[i : i + window]))]
             if span:
                 yield span
 
 
-def suffixes_of(window: int) -> Column:
+def signatures_of(window: int) -> Callable[[Column], Column]:
+    """A column function: the signatures of a text, each with the number of suffixes that begin with it."""
+
+    def batch(texts: pa.Array) -> pa.Array:
+        found = []
+        for text in texts.to_pylist():
+            places, groups = signatures(text.encode().split(), window)
+            found.append(np.unique(groups[np.unique(places)], return_counts=True))
+        ends = np.cumsum([0, *(len(each) for each, _ in found)], dtype=np.int32)
+        each, suffixes = (np.concatenate([f[i] for f in found] or [[]]).astype(np.int64) for i in (0, 1))
+        return pa.ListArray.from_arrays(ends, pa.StructArray.from_arrays([each, suffixes], ["signature", "suffixes"]))
+
+    return F.arrow_udf(batch, "array<struct<signature: long, suffixes: long>>")
+
+
+def suffixes_of(window: int) -> Callable[[Column, Column, Column], Column]:
     """A column function: the suffixes of a text to compare, given its signatures shared with other documents.
 
     Signatures that need several trees come with their number.
     """
 
     def suffixes(text: str, shared: set[int], split: dict[int, int]) -> list[dict]:
-        words, found = text.encode().split(), []
+        words, found = text.encode().split(), defaultdict(list)
         places, groups = signatures(words, window)
         starts = np.flatnonzero(np.diff(places, prepend=-1)).tolist()
         for a, b in zip(starts, [*starts[1:], len(places)]):
             place = int(places[a])
             key = int(groups[place])
             if key in shared or key in split:
-                found.append({"prefix": key, "trees": split.get(key, 1), "start": a, "before": place - a,
-                              "words": b" ".join(words[a : b - 1 + window])})
-        return found
+                found[key, place - a, b" ".join(words[a : b - 1 + window])].append(a)
+        return [{"prefix": key, "trees": split.get(key, 1), "places": at, "before": before, "words": line}
+                for (key, before, line), at in found.items()]
 
     def batch(texts: pa.Array, shared: pa.Array, split: pa.Array) -> pa.Array:
         rows = zip(texts.to_pylist(), shared.to_pylist(), split.to_pylist())
@@ -141,7 +160,8 @@ def without_spans(texts: pa.Array, spans: pa.Array) -> pa.Array:
         words = text.encode().split()
         keep = np.ones(len(words), bool)
         for s in cut or ():
-            keep[s["start"] : s["end"]] = False
+            for place in s["places"]:
+                keep[place + s["start"] : place + s["end"]] = False
         kept = words if keep.all() else [words[i] for i in np.flatnonzero(keep)]
         rows.append({"n_words": len(words), "n_removed": len(words) - len(kept), "kept": b" ".join(kept).decode()})
     return pa.array(rows, CUT)
@@ -158,17 +178,11 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     """
     small_batches(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
-
-    def distinct_signatures(text: str) -> np.ndarray:
-        places, groups = signatures(text.encode().split(), window)
-        return np.unique(groups[np.unique(places)])
-
-    listed = by_text(distinct_signatures, pa.list_(pa.int64()), "array<long>")
-    signed = texts.filter("doc_id IS NOT NULL").select("doc_id", F.explode(listed("text")).alias("signature"))
+    signed = texts.filter("doc_id IS NOT NULL").select("doc_id", F.inline(signatures_of(window)("text")))
     alike = Window.partitionBy("signature")
-    trees = F.ceil(F.col("n") / TREE_DOCS).cast("int")
+    trees = F.ceil(F.col("n") / TREE_SUFFIXES).cast("int")
     shared = (signed.select("doc_id", "signature", F.min("doc_id").over(alike).alias("low"),
-                            F.max("doc_id").over(alike).alias("high"), F.count("*").over(alike).alias("n"))
+                            F.max("doc_id").over(alike).alias("high"), F.sum("suffixes").over(alike).alias("n"))
               .filter("low < high").groupBy("doc_id")
               .agg(F.collect_list(F.when(trees == 1, F.col("signature"))).alias("few"),
                    F.collect_list(F.when(trees > 1, F.struct("signature", trees.alias("trees")))).alias("many")))
@@ -183,17 +197,16 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
         if held:
             yield to_batch(held, SPAN)
 
-    def searched(suffixes: DataFrame) -> DataFrame:
-        return (suffixes.select("prefix", "tree", "trees", "doc_id", "hash", "start", "before", "words")
-                .repartition("prefix", "tree").sortWithinPartitions("prefix", "tree", "doc_id").mapInArrow(search, SPAN_TYPE))
-
     suffixes = (match(texts, shared, ["doc_id"], "inner")
                 .select("doc_id", F.xxhash64("text").alias("hash"), F.inline(suffixes_of(window)("text", "few", "many")))
                 .withColumn("tree", F.pmod(F.xxhash64("doc_id"), "trees").cast("int")))
-    first = stored(searched(suffixes), scratch_path(docs.sparkSession, "repeats"))
-    new = first.filter("words IS NOT NULL").withColumns({"tree": F.lit(0), "trees": F.lit(1)})
-    spans = first.filter("words IS NULL").union(searched(new))
-    cuts = spans.groupBy("doc_id").agg(F.collect_list(F.struct("hash", "start", "end")).alias("cuts"))
+    searched = (suffixes.select("prefix", "tree", "trees", "doc_id", "hash", "places", "before", "words")
+                .repartition("prefix", "tree").sortWithinPartitions("prefix", "tree", "doc_id").mapInArrow(search, SPAN_TYPE))
+    found = stored(searched, scratch_path(docs.sparkSession, "repeats"))
+    first = F.min("doc_id").over(Window.partitionBy("window"))
+    later = found.filter("window IS NOT NULL").withColumn("first", first).filter("first < doc_id").drop("first")
+    spans = found.filter("window IS NULL").union(later)
+    cuts = spans.groupBy("doc_id").agg(F.collect_list(F.struct("hash", "places", "start", "end")).alias("cuts"))
     own = F.filter("cuts", lambda c: c.hash == F.xxhash64("text"))
     cut = F.arrow_udf(without_spans, "n_words long, n_removed long, kept string")
     return match(texts, cuts, ["doc_id"]).select("doc_id", cut("text", own).alias("cut")).select("doc_id", "cut.*")

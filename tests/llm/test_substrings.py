@@ -25,12 +25,14 @@ def plain_removal(rows, window=13):
     return expected
 
 
-@pytest.mark.parametrize("tree_docs", [substrings.TREE_DOCS, 2])
-def test_removed_words_equal_comparing_every_window(spark, documents, rows, tree_docs, monkeypatch):
-    monkeypatch.setattr(substrings, "TREE_DOCS", tree_docs)  # with 2, signatures are split over trees
+@pytest.mark.parametrize("tree_suffixes", [substrings.TREE_SUFFIXES, 2])
+def test_removed_words_equal_comparing_every_window(spark, documents, rows, tree_suffixes, monkeypatch):
+    monkeypatch.setattr(substrings, "TREE_SUFFIXES", tree_suffixes)  # with 2, signatures are split over trees
     rng = random.Random(4)
     line = [rng.choice("abc") for _ in range(400)]  # few distinct words, so signatures tie and repeat
     made = [(20_000 + i, " ".join(line[rng.randrange(300) :][: rng.randrange(8, 80)])) for i in range(60)]
+    phrase = "the same few words again " * 200  # one suffix at many places
+    made += [(30_000 + i, f"{i} {phrase}{i}") for i in range(9)]
     made += [(None, rows[3].text), (None, None), (20_001, "other text under a used id " * 4)]
     expected = plain_removal([(r.doc_id, r.text) for r in rows] + made)
     docs = documents.select("doc_id", "text").union(spark.createDataFrame(made, "doc_id long, text string"))
