@@ -17,11 +17,11 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roastery.operators import audits, buyers, current, dashboards, feed, history, lookalikes, merge, outlets, planning, reconcile, reports, trends
+from roastery.operators import audits, buyers, current, dashboards, feed, history, lookalikes, merge, outlets, planning, reconcile, reports, trends, visits
 from roastery.plans import publish as publishing
 from roastery.plans import views, withdraw
 from roastery.plans.pipeline import SalesPipeline, enrich_sales
-from roastery.schemas import CITIES, CUSTOMERS, OUTLETS, PRODUCTS, SALE_OUTLETS, SALES
+from roastery.schemas import CITIES, CUSTOMERS, OUTLETS, PRODUCTS, SALE_OUTLETS, SALES, SHOP_EVENTS
 from roastery.session import apply_scale_settings, scratch_path
 from roastery.sources import export, loads, tables
 from roastery.sources.raw import read_parquet_table, read_raw_tables
@@ -483,3 +483,10 @@ def withdraw_bad_files(spark: SparkSession, folder: str, files: list[str] | None
     root = scratch_path(spark, "withdrawn")
     withdraw.withdraw_files(raw.sales, names, root, run_id="1")
     return withdraw.read_current_sales(spark, root)
+
+
+# --- web shop -------------------------------------------------------------
+
+def last_error_before_purchase(spark: SparkSession, folder: str) -> DataFrame:
+    apply_scale_settings(spark)
+    return visits.last_error_before_purchase(read_parquet_table(spark, f"{folder}/events.parquet", SHOP_EVENTS))

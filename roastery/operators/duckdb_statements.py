@@ -599,6 +599,26 @@ growth AS (
 SELECT outlet_id, city_id, opened_on, own_revenue, neighbours_before, neighbours_after, neighbours_percent, others_percent,
        CAST(neighbours_percent - others_percent AS DECIMAL(24,2)) AS effect_percent FROM growth ORDER BY outlet_id""")
 
+LAST_ERROR_BEFORE_PURCHASE_SQL = """
+WITH seen AS (
+  SELECT *, CASE WHEN user_id IS NOT NULL AND ts IS NOT NULL THEN
+           last_value(CASE WHEN event_type = 'error' AND ts IS NOT NULL THEN {'id': event_id, 'ts': ts} END IGNORE NULLS) OVER (
+             PARTITION BY user_id ORDER BY ts, event_id, event_type DESC ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) END AS error
+  FROM events WHERE event_type IN ('error', 'purchase'))
+SELECT event_id, user_id, ts, value, error.id AS error_id, error.ts AS error_ts,
+       (epoch_us(ts) - epoch_us(error.ts)) // 1000000 AS seconds_since_error
+FROM seen WHERE event_type = 'purchase'"""
+
+# Visits to the web shop up to the newest event, those that still go on included.
+USER_SESSIONS = """
+WITH placed AS (SELECT DISTINCT * FROM events WHERE user_id IS NOT NULL AND ts IS NOT NULL),
+begun AS (SELECT *, coalesce(ts > lag(ts) OVER each_user + INTERVAL 30 MINUTES, true) AS begins FROM placed WINDOW each_user AS (PARTITION BY user_id ORDER BY ts, event_id)),
+numbered AS (SELECT *, sum(begins::INT) OVER (PARTITION BY user_id ORDER BY ts, event_id ROWS UNBOUNDED PRECEDING) AS visit FROM begun)
+SELECT user_id, min(ts) AS started_at, max(ts) AS ended_at, count(*) AS events, count(*) FILTER (event_type = 'error') AS errors,
+       count(*) FILTER (event_type = 'purchase') AS purchases,
+       CAST(coalesce(sum(CAST(value AS DECIMAL(12,2))) FILTER (event_type = 'purchase'), 0) AS DECIMAL(22,2)) AS spent
+FROM numbered GROUP BY user_id, visit"""
+
 # What jobs that estimate the number of buyers are held against.
 CITY_BUYERS = _with("SELECT city_id, count(*) AS orders, count(DISTINCT customer_id) AS buyers FROM report GROUP BY city_id")
 MONTHLY_BUYERS = _with("""SELECT strftime(sale_date, '%Y-%m') AS month, count(*) AS orders, count(DISTINCT customer_id) AS buyers

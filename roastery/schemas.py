@@ -77,6 +77,15 @@ SALE_OUTLETS = T.StructType([
     T.StructField("outlet_id", T.LongType()),
 ])
 
+SHOP_EVENTS = T.StructType([
+    T.StructField("event_id", T.LongType()),
+    T.StructField("ts", T.TimestampType()),
+    T.StructField("user_id", T.LongType()),
+    T.StructField("event_type", T.StringType()),
+    T.StructField("value", T.DoubleType()),
+    T.StructField("props", T.StringType()),
+])
+
 SALES_COLUMNS = [f.name for f in SALES.fields]
 CUSTOMER_COLUMNS = [f.name for f in CUSTOMERS.fields]
 PRODUCT_COLUMNS = [f.name for f in PRODUCTS.fields]

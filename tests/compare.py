@@ -8,7 +8,7 @@ from decimal import Decimal
 import duckdb
 
 TABLES = ["sale_records", "customer_roster", "product_catalog", "city_directory", "feed_batches",
-          "outlet_directory", "sale_outlets"]
+          "outlet_directory", "sale_outlets", "events"]
 
 
 def duckdb_connection(folder: str) -> duckdb.DuckDBPyConnection:
