@@ -24,7 +24,9 @@ def likely_duplicate_customers(customers: DataFrame) -> DataFrame:
     Two names that differ in one character are equal without it.  So every
     name is listed once for each character left out, under a hash, and names
     meet only where these are equal; no two other names are ever compared.
-    Order: edits, customer_a, customer_b.
+    These lists are many times longer than the names they come from, which
+    Spark's estimate of their size leaves out, so the joins are by sorting and
+    no list is sent whole to the driver.  Order: edits, customer_a, customer_b.
     """
     def batch(names: pa.Array) -> pa.Array:
         return plain(names)
@@ -42,13 +44,13 @@ def likely_duplicate_customers(customers: DataFrame) -> DataFrame:
     def sides(df: DataFrame, name: str) -> DataFrame:
         return df.withColumnsRenamed({"plain": name})
 
-    replaced = sides(shorter, "a").drop("first").join(sides(shorter, "b").drop("first"), ["city_id", "at", "hash"]).where("a < b")
-    added = sides(shorter.where("first"), "b").join(sides(spelled, "a").withColumn("hash", F.xxhash64("a")), ["city_id", "hash"])
+    replaced = sides(shorter, "a").drop("first").join(sides(shorter, "b").drop("first").hint("merge"), ["city_id", "at", "hash"]).where("a < b")
+    added = sides(shorter.where("first"), "b").join(sides(spelled, "a").withColumn("hash", F.xxhash64("a")).hint("merge"), ["city_id", "hash"])
     near = replaced.select("city_id", "a", "b").union(added.select("city_id", "a", "b")).where(F.levenshtein("a", "b", 1) == 1)
     # Either name can belong to the customer with the smaller id.
     pairs = near.select("city_id", F.inline(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))), F.lit(1).alias("edits"))
     pairs = pairs.union(spelled.select("city_id", "plain", "plain", F.lit(0)))
     left, right = (named.select("city_id", F.col("plain").alias(side), F.col("customer_id").alias(f"customer_{side}"), F.col("customer_name").alias(f"name_{side}"))
                    for side in "ab")
-    return (pairs.join(left, ["city_id", "a"]).join(right, ["city_id", "b"]).where("customer_a < customer_b")
+    return (pairs.join(left.hint("merge"), ["city_id", "a"]).join(right.hint("merge"), ["city_id", "b"]).where("customer_a < customer_b")
             .select("customer_a", "customer_b", "name_a", "name_b", "city_id", "edits").orderBy("edits", "customer_a", "customer_b"))

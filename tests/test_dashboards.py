@@ -12,6 +12,7 @@ from compare import differences, duckdb_connection, duckdb_rows, spark_rows
 from roastery import jobs
 from roastery.operators import buyers, history, lookalikes
 from roastery.operators.duckdb_statements import CITY_BUYERS, CUBE_WITH_ALL_BUYERS, MONTHLY_BUYERS
+from roastery.sources.tables import store
 
 
 @pytest.fixture(scope="module")
@@ -108,6 +109,14 @@ def test_lookalikes_equal_comparing_all_names_of_a_city(spark, data_dir):
     assert [(r.edits, r.customer_a, r.customer_b, r.name_a, r.name_b, r.city_id) for r in found] == sorted(expected) and len(expected) > 20
 
 
+def test_lookalikes_never_send_lists_of_names_to_the_driver(spark, scratch):
+    people = [(1, "Zoe Lind", 1), (2, "Zoe Lindt", 1)]  # made up
+    customers = store(spark.createDataFrame(people, "customer_id long, customer_name string, city_id int"), scratch)
+    found = lookalikes.likely_duplicate_customers(customers)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert found.count() == 1 and "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_forecast_holds_against_what_happened_and_sees_no_future(spark, small):
     days = jobs.sales_report(spark, small).transform(buyers.purchase_days).cache()
     day = days.agg(F.max("sale_date")).first()[0] - timedelta(89)
