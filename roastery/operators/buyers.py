@@ -129,7 +129,9 @@ def next_product_offers(customer_baskets: DataFrame, baskets: DataFrame, pairs:
 
     Baskets are multiplied with the table of likenesses in blocks of offered
     products, each of ``table_cells`` cells at most, and only the best ``n`` of
-    a block leave their task.  Order: customer_id, offer_rank.
+    a block leave their task.  Baskets and offers grow with the customers, so
+    they are joined by sorting, never sent whole to the driver.  Order:
+    customer_id, offer_rank.
     """
     both = F.col("buyers_both")
     likeness = (quotient(both, F.col("buyers_a") + F.col("buyers_b") - both, 6) * 1_000_000).cast("long")
@@ -142,7 +144,7 @@ def next_product_offers(customer_baskets: DataFrame, baskets: DataFrame, pairs:
         _best_of_block(_spread(baskets), alike.where(F.pmod(F.xxhash64("product_id"), F.lit(blocks)) == block), n) for block in range(blocks)))
     best = Window.partitionBy("basket_id").orderBy(F.col("score").desc(), "product_id")
     offers = scored.withColumn("offer_rank", F.row_number().over(best)).where(F.col("offer_rank") <= n)
-    return (customer_baskets.join(baskets.select("basket", "basket_id"), "basket").join(offers, "basket_id")
+    return (customer_baskets.join(baskets.select("basket", "basket_id").hint("merge"), "basket").join(offers.hint("merge"), "basket_id")
             .select("customer_id", "offer_rank", "product_id", (F.col("score").cast("decimal(20,0)") / F.lit(1_000_000)).cast("decimal(20,6)").alias("score"))
             .orderBy("customer_id", "offer_rank"))
 

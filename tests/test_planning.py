@@ -8,6 +8,7 @@ from fixtures import SALES, raw_tables, sale
 from roastery.operators import buyers, planning
 from roastery.plans.pipeline import SalesPipeline
 from roastery.plans.withdraw import read_current_sales, withdraw_files
+from roastery.sources.tables import store
 
 
 @pytest.fixture()
@@ -39,6 +40,14 @@ def test_offers_leave_out_what_a_customer_has(report):
     assert rows(buyers.next_product_offers(each, distinct, pairs)) == []
 
 
+def test_offers_never_send_all_baskets_to_the_driver(spark, report, scratch):
+    each = store(buyers.customer_baskets(report), f"{scratch}/each")
+    distinct = store(buyers.baskets(each), f"{scratch}/distinct")
+    pairs = store(buyers.products_bought_together(distinct), f"{scratch}/pairs")
+    plan = buyers.next_product_offers(each, distinct, pairs)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_forecast_is_last_years_mean_and_ignores_the_month_itself(report):
     months = planning.city_product_months(report)
     got = {r[:2]: r[2] for r in rows(planning.demand_forecast(months, "2024-05"))}
