@@ -24,6 +24,9 @@ SCALE_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A task sorts the sales it reads to find current versions. In memory they
+    # take about ten times their bytes in Parquet.
+    "spark.sql.files.maxPartitionBytes": str(16 << 20),
     # Catalogue, cities and small rosters are broadcast by their measured bytes.
     "spark.sql.autoBroadcastJoinThreshold": str(64 << 20),
     "spark.sql.session.timeZone": "UTC",
