@@ -15,6 +15,7 @@ import uuid
 from pyspark.sql import SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
+INITIAL_PARTITIONS_KEY = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 
 # Settings that keep plans adaptive at scale: AQE coalesces small shuffle
 # partitions, splits skewed join partitions (the walk-in account holds a large
@@ -27,6 +28,11 @@ SCALE_SETTINGS = {
     # A task sorts the sales it reads to find current versions. In memory they
     # take about ten times their bytes in Parquet.
     "spark.sql.files.maxPartitionBytes": str(16 << 20),
+    # Shuffles start with many small partitions, which Spark joins up to the
+    # size below, so what a task sorts in memory doesn't grow with the tables.
+    INITIAL_PARTITIONS_KEY: "200",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(16 << 20),
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(32 << 20),
     # Catalogue, cities and small rosters are broadcast by their measured bytes.
     "spark.sql.autoBroadcastJoinThreshold": str(64 << 20),
     "spark.sql.session.timeZone": "UTC",
@@ -51,9 +57,11 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
 
 
 def apply_scale_settings(spark: SparkSession) -> None:
-    """Set the adaptive-execution settings on an existing session."""
+    """Set the adaptive-execution settings on an existing session; shuffles that it deals out more finely stay so."""
     for key, value in SCALE_SETTINGS.items():
         spark.conf.set(key, value)
+    own = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    spark.conf.set(INITIAL_PARTITIONS_KEY, max(own, int(SCALE_SETTINGS[INITIAL_PARTITIONS_KEY])))
 
 
 def checkpoint_dir(spark: SparkSession) -> str | None:

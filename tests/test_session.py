@@ -14,3 +14,11 @@ def test_a_task_reads_a_bounded_share_of_a_table(spark, scratch):
         assert spark.read.parquet(scratch).rdd.getNumPartitions() >= 3
     finally:
         spark.conf.unset("spark.sql.files.minPartitionNum")
+
+
+def test_a_large_shuffle_is_dealt_to_more_tasks_than_a_small_one(spark):
+    apply_scale_settings(spark)
+    # Random numbers don't compress: some 130 MB are shuffled here, and 16 MB go to a task.
+    large = spark.range(0, 8_000_000, 1, 4).select("id", F.rand(1).alias("x")).repartition("id")
+    assert large.rdd.getNumPartitions() > int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert spark.range(100).repartition("id").rdd.getNumPartitions() == 1
