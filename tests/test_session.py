@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from roastery.jobs import constraint_violations
 from roastery.session import apply_scale_settings
 
 
@@ -22,3 +23,12 @@ def test_a_large_shuffle_is_dealt_to_more_tasks_than_a_small_one(spark):
     large = spark.range(0, 8_000_000, 1, 4).select("id", F.rand(1).alias("x")).repartition("id")
     assert large.rdd.getNumPartitions() > int(spark.conf.get("spark.sql.shuffle.partitions"))
     assert spark.range(100).repartition("id").rdd.getNumPartitions() == 1
+
+
+def test_constraints_are_checked_under_the_scale_settings(spark, data_dir):
+    spark.conf.set("spark.sql.files.maxPartitionBytes", 128 << 20)
+    try:
+        constraint_violations(spark, f"{data_dir}/sf0.001")
+        assert spark.conf.get("spark.sql.files.maxPartitionBytes") == str(16 << 20)
+    finally:
+        apply_scale_settings(spark)
