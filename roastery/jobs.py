@@ -444,7 +444,7 @@ def published_version_changes(spark: SparkSession, folder: str, older: DataFrame
     """Compare two versions of the clean sales, by default today's with the one of 90 days before the latest delivery."""
     p = pipeline(spark, folder)
     if newer is None:
-        newer = store(p.clean, scratch_path(spark, "newer_sales"))
+        newer = store(p.clean.select(SALES_TABLE_COLUMNS), scratch_path(spark, "newer_sales"))
     if older is None:
         latest = p.raw.sales.agg(F.max("ingested_at")).scalar()
         early = p.sales.where(F.col("ingested_at") < latest - F.expr("INTERVAL '2160' HOUR"))

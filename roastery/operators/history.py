@@ -47,7 +47,8 @@ def version_changes(older: DataFrame, newer: DataFrame, range_width: int = RANGE
 
     differing = (digests(older, "old").join(digests(newer, "new"), F.col("old_part") == F.col("new_part"), "full")
                  .where(~F.col("old").eqNullSafe(F.col("new"))).select(F.coalesce("old_part", "new_part").alias("part")))
-    old, new = (df.join(differing, "part", "left_semi").select("sale_id", F.struct(*VALUES).alias(side))
+    # One row for each range, so both tables meet it without a shuffle.
+    old, new = (df.join(F.broadcast(differing), "part", "left_semi").select("sale_id", F.struct(*VALUES).alias(side))
                 for df, side in ((older, "old"), (newer, "new")))
     changed = F.filter(F.array(*[F.when(~F.col(f"old.{c}").eqNullSafe(F.col(f"new.{c}")), c) for c in VALUES]), F.isnotnull)
     change = F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed").otherwise("changed")

@@ -77,6 +77,18 @@ def test_changes_turn_the_older_table_into_the_newer(spark):
     assert history.version_changes(new, new).count() == 0
 
 
+def test_sales_of_both_versions_are_shuffled_only_to_be_compared(spark):
+    sales = spark.range(10).selectExpr("id AS sale_id", *[f"id AS {c}" for c in history.VALUES])
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        plan = history.version_changes(sales, sales)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    semi = [line for line in plan.splitlines() if "LeftSemi" in line]
+    assert semi and all("BroadcastHashJoin" in line for line in semi)
+
+
 def edits(a, b):
     """0 or 1, or 2 for more."""
     if a == b:
