@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from roastery.operators import audits, buyers, current, dashboards, feed, history, lookalikes, merge, outlets, planning, reconcile, reports, trends, visits
 from roastery.plans import publish as publishing
 from roastery.plans import views, withdraw
-from roastery.plans.pipeline import SalesPipeline, enrich_sales
+from roastery.plans.pipeline import SalesPipeline, enrich_sales, report_rows
 from roastery.schemas import CITIES, CUSTOMERS, OUTLETS, PRODUCTS, SALE_OUTLETS, SALES, SHOP_EVENTS
 from roastery.session import apply_scale_settings, scratch_path
 from roastery.sources import export, loads, tables
@@ -240,7 +240,11 @@ def report_row_check(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def report_preview(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
-    return reports.report_preview(pipeline(spark, folder).report, n=n)
+    """Find the earliest rows by date and id alone, then build only these in full."""
+    p = pipeline(spark, folder)
+    first = store(reports.report_preview(p.report.select("sale_date", "sale_id"), n=n), scratch_path(spark, "earliest_sales"))
+    rows = p.sales.join(first, p.sales["sale_id"].eqNullSafe(first["sale_id"]), "left_semi")
+    return reports.report_preview(report_rows(enrich_sales(current.upsert_current_sales(rows), p.lookup, p.products)), n=n)
 
 
 def report_date_range(spark: SparkSession, folder: str) -> DataFrame:

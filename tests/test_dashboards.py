@@ -89,6 +89,18 @@ def test_sales_of_both_versions_are_shuffled_only_to_be_compared(spark):
     assert semi and all("BroadcastHashJoin" in line for line in semi)
 
 
+def test_preview_sorts_dates_and_ids_alone(spark, data_dir, monkeypatch):
+    plans = []
+
+    def seen(df, path):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return store(df, path)
+
+    monkeypatch.setattr(jobs, "store", seen)
+    assert jobs.report_preview(spark, os.path.join(data_dir, "sf0.001"), n=4).count() == 4
+    assert len(plans) == 1 and "customer_name" not in plans[0]
+
+
 def edits(a, b):
     """0 or 1, or 2 for more."""
     if a == b:
