@@ -10,7 +10,7 @@ from roastery.plans.publish import POINTER, published_version
 from roastery.schemas import SALES
 from roastery.sources import files
 from roastery.sources.loads import load_sales
-from roastery.sources.tables import read_table, write_table
+from roastery.sources.tables import read_table, store, write_table
 
 
 def mismatched_files(batches: DataFrame, sales: DataFrame) -> DataFrame:
@@ -29,7 +29,8 @@ def withdraw_files(sales: DataFrame, names: DataFrame, root: str, run_id: str) -
     """
     spark, version = sales.sparkSession, f"v-{run_id}"
     folder = f"{root.rstrip('/')}/{version}"
-    names = names.select("source_file").distinct()
+    # Once stored, the few names have a known size, and the sales meet them without a shuffle.
+    names = store(names.select("source_file").distinct(), f"{folder}/names")
     write_table(sales.join(names, "source_file", "left_semi").select(sales.columns), f"{folder}/quarantine")
     kept = sales.join(names, "source_file", "left_anti")
     write_table(upsert_current_sales(load_sales(kept)), f"{folder}/current_sales")

@@ -6,9 +6,10 @@ import pytest
 
 from fixtures import SALES, raw_tables, sale
 from roastery.operators import buyers, planning
+from roastery.plans import withdraw
 from roastery.plans.pipeline import SalesPipeline
 from roastery.plans.withdraw import read_current_sales, withdraw_files
-from roastery.sources.tables import store
+from roastery.sources.tables import store, write_table
 
 
 @pytest.fixture()
@@ -63,3 +64,18 @@ def test_withdrawn_correction_returns_to_the_earlier_version(spark, scratch):
     current = {r.sale_id: r.quantity for r in read_current_sales(spark, scratch).collect()}
     assert current == {s[0]: s[3] for s in SALES}
     assert spark.read.parquet(f"{scratch}/v-1/quarantine").count() == 2
+
+
+def test_withdrawal_does_not_shuffle_sales_to_find_their_files(spark, scratch, monkeypatch):
+    plans = []
+
+    def seen(df, path):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        write_table(df, path)
+
+    monkeypatch.setattr(withdraw, "write_table", seen)
+    # One name, out of a table too large to broadcast.
+    names = spark.range(1 << 24).where("id = 3").selectExpr("concat('day', id - 2, '.csv') AS source_file")
+    withdraw_files(raw_tables(spark).sales, names, scratch, "1")
+    assert len(plans) == 2 and not any("SortMergeJoin" in plan for plan in plans)
+    assert read_current_sales(spark, scratch).count() == 0
