@@ -63,3 +63,12 @@ def raw_tables(spark: SparkSession, sales=None, customers=None, products=None, c
         cities=spark.createDataFrame(CITIES if cities is None else cities, schemas.CITIES),
         batches=spark.createDataFrame(BATCHES if batches is None else batches, schemas.FEED_BATCHES),
     )
+
+
+def written_tables(spark: SparkSession, folder: str) -> str:
+    """The hand-worked tables as the Parquet files that jobs read; returns ``folder``."""
+    raw = raw_tables(spark)
+    for name, table in {"sale_records": raw.sales, "customer_roster": raw.customers, "product_catalog": raw.products,
+                        "city_directory": raw.cities, "feed_batches": raw.batches}.items():
+        table.write.parquet(f"{folder}/{name}.parquet")
+    return folder

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import differences, duckdb_connection, duckdb_rows, spark_rows
+from fixtures import written_tables
 from roastery import jobs
 from roastery.operators import buyers, history, lookalikes
 from roastery.operators.duckdb_statements import CITY_BUYERS, CUBE_WITH_ALL_BUYERS, MONTHLY_BUYERS
@@ -89,15 +90,16 @@ def test_sales_of_both_versions_are_shuffled_only_to_be_compared(spark):
     assert semi and all("BroadcastHashJoin" in line for line in semi)
 
 
-def test_preview_sorts_dates_and_ids_alone(spark, data_dir, monkeypatch):
+def test_preview_sorts_dates_and_ids_alone(spark, scratch, monkeypatch):
     plans = []
 
     def seen(df, path):
         plans.append(df._jdf.queryExecution().executedPlan().toString())
         return store(df, path)
 
+    folder = written_tables(spark, scratch)
     monkeypatch.setattr(jobs, "store", seen)
-    assert jobs.report_preview(spark, os.path.join(data_dir, "sf0.001"), n=4).count() == 4
+    assert [r.sale_id for r in jobs.report_preview(spark, folder, n=2).collect()] == [1, 2]
     assert len(plans) == 1 and "customer_name" not in plans[0]
 
 

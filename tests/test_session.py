@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from fixtures import written_tables
 from roastery.jobs import constraint_violations
 from roastery.session import apply_scale_settings
 
@@ -25,10 +26,11 @@ def test_a_large_shuffle_is_dealt_to_more_tasks_than_a_small_one(spark):
     assert spark.range(100).repartition("id").rdd.getNumPartitions() == 1
 
 
-def test_constraints_are_checked_under_the_scale_settings(spark, data_dir):
+def test_constraints_are_checked_under_the_scale_settings(spark, scratch):
+    folder = written_tables(spark, scratch)
     spark.conf.set("spark.sql.files.maxPartitionBytes", 128 << 20)
     try:
-        constraint_violations(spark, f"{data_dir}/sf0.001")
+        constraint_violations(spark, folder)
         assert spark.conf.get("spark.sql.files.maxPartitionBytes") == str(16 << 20)
     finally:
         apply_scale_settings(spark)
