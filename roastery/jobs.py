@@ -31,8 +31,12 @@ from roastery.sources.tables import read_table, store, write_table
 SALES_TABLE_COLUMNS = ["sale_id", "sale_date", "product_id", "quantity", "customer_id", "total_amount", "rating"]
 
 
+def _growing_tables(folder: str) -> list[str]:
+    return [f"{folder.rstrip('/')}/{name}.parquet" for name in ("sale_records", "customer_roster")]
+
+
 def pipeline(spark: SparkSession, folder: str) -> SalesPipeline:
-    apply_scale_settings(spark)
+    apply_scale_settings(spark, _growing_tables(folder))
     return SalesPipeline.from_folder(spark, folder, scratch_path(spark, "pipeline"))
 
 
@@ -114,7 +118,7 @@ def duplicate_customer_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def constraint_violations(spark: SparkSession, folder: str) -> DataFrame:
-    apply_scale_settings(spark)
+    apply_scale_settings(spark, _growing_tables(folder))
     raw = read_raw_tables(spark, folder)
     return audits.constraint_violations(raw.customers, raw.products, loads.load_sales(raw.sales))
 
@@ -479,7 +483,7 @@ def feed_rejects(spark: SparkSession, folder: str) -> DataFrame:
 
 def withdraw_bad_files(spark: SparkSession, folder: str, files: list[str] | None = None) -> DataFrame:
     """Withdraw ``files``, by default those with a wrong row count, and return the current sales without them."""
-    apply_scale_settings(spark)
+    apply_scale_settings(spark, _growing_tables(folder))
     raw = read_raw_tables(spark, folder)
     if files is None:
         names = withdraw.mismatched_files(raw.batches, raw.sales)
@@ -493,5 +497,6 @@ def withdraw_bad_files(spark: SparkSession, folder: str, files: list[str] | None
 # --- web shop -------------------------------------------------------------
 
 def last_error_before_purchase(spark: SparkSession, folder: str) -> DataFrame:
-    apply_scale_settings(spark)
-    return visits.last_error_before_purchase(read_parquet_table(spark, f"{folder}/events.parquet", SHOP_EVENTS))
+    events = f"{folder}/events.parquet"
+    apply_scale_settings(spark, [events])
+    return visits.last_error_before_purchase(read_parquet_table(spark, events, SHOP_EVENTS))

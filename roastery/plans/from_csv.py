@@ -17,7 +17,7 @@ def csv_to_summary(spark: SparkSession, customers: str, products: str, sales: st
     Writes the city summary to the CSV file ``summary`` and returns it as
     read back, highest revenue first.
     """
-    apply_scale_settings(spark)
+    apply_scale_settings(spark, [customers, sales])
     tables = read_exported_tables(spark, customers, products, sales)
     report = SalesPipeline(tables, scratch_path(spark, "from_csv")).report
     write_summary_csv(reports.city_summary(reports.city_kpis(report)), summary)

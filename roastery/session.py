@@ -11,12 +11,19 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import SparkSession
 
+from roastery.sources import files
+
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 INITIAL_PARTITIONS_KEY = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 
+# Stored bytes for each initial partition of a shuffle. Shuffled sales take about
+# twice their bytes in Parquet.
+BYTES_PER_PARTITION = 4 << 20
+
 # Settings that keep plans adaptive at scale: AQE coalesces small shuffle
 # partitions, splits skewed join partitions (the walk-in account holds a large
 # share of all sales) and turns joins into broadcasts when a side is measured
@@ -30,6 +37,7 @@ SCALE_SETTINGS = {
     "spark.sql.files.maxPartitionBytes": str(16 << 20),
     # Shuffles start with many small partitions, which Spark joins up to the
     # size below, so what a task sorts in memory doesn't grow with the tables.
+    # Large tables get more than these, see apply_scale_settings.
     INITIAL_PARTITIONS_KEY: "200",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(16 << 20),
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(32 << 20),
@@ -56,12 +64,18 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
     return spark
 
 
-def apply_scale_settings(spark: SparkSession) -> None:
-    """Set the adaptive-execution settings on an existing session; shuffles that it deals out more finely stay so."""
+def apply_scale_settings(spark: SparkSession, tables: Iterable[str] = ()) -> None:
+    """Set the adaptive-execution settings on an existing session, for a job that reads the stored ``tables``.
+
+    Shuffles get more initial partitions the larger these tables are, so that
+    a partition stays small.  A session that deals them out more finely keeps
+    its own number.
+    """
     for key, value in SCALE_SETTINGS.items():
         spark.conf.set(key, value)
     own = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    spark.conf.set(INITIAL_PARTITIONS_KEY, max(own, int(SCALE_SETTINGS[INITIAL_PARTITIONS_KEY])))
+    by_size = sum(files.size(spark, path) for path in tables) // BYTES_PER_PARTITION
+    spark.conf.set(INITIAL_PARTITIONS_KEY, max(own, by_size, int(SCALE_SETTINGS[INITIAL_PARTITIONS_KEY])))
 
 
 def checkpoint_dir(spark: SparkSession) -> str | None:

@@ -21,6 +21,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """Bytes of a file, or of all files in a folder; 0 if there is none."""
+    fs, p = _fs(spark, path)
+    return fs.getContentSummary(p).getLength() if fs.exists(p) else 0
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write ``text`` to ``path`` so readers see the old or the new content.
 

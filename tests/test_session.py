@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from fixtures import written_tables
-from roastery.jobs import constraint_violations
+from roastery.jobs import constraint_violations, pipeline
 from roastery.session import apply_scale_settings
 
 
@@ -26,6 +26,20 @@ def test_a_large_shuffle_is_dealt_to_more_tasks_than_a_small_one(spark):
     assert spark.range(100).repartition("id").rdd.getNumPartitions() == 1
 
 
+def test_shuffles_of_larger_tables_start_with_more_partitions(spark, scratch):
+    key = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    folder = written_tables(spark, scratch)
+    pipeline(spark, folder)
+    assert int(spark.conf.get(key)) == 200
+    with open(f"{folder}/sale_records.parquet/part-large.parquet", "wb") as f:
+        f.truncate(4 << 30)  # made up for the test: 4 GB that take no room on disk
+    try:
+        pipeline(spark, folder)
+        assert int(spark.conf.get(key)) == 1024
+    finally:
+        apply_scale_settings(spark)
+
+
 def test_constraints_are_checked_under_the_scale_settings(spark, scratch):
     folder = written_tables(spark, scratch)
     spark.conf.set("spark.sql.files.maxPartitionBytes", 128 << 20)
