@@ -15,6 +15,8 @@ from roastery.plans.pipeline import SalesPipeline
 from roastery.plans.refresh import nightly_refresh
 from roastery.streaming import jobs
 from roastery.streaming.incremental import IncrementalSales
+from roastery.streaming.source import read_feed_stream, run_to_end
+from roastery.streaming.state import RangeTable
 
 DAY = dt.timedelta(days=1)
 T0 = dt.datetime(2024, 2, 1, 2, 0, 0)
@@ -91,6 +93,29 @@ def test_ingest_recovers_from_a_failure_inside_a_batch(spark, scratch, monkeypat
     assert multiset(got) == multiset(SalesPipeline(batch_tables(spark)).current)
 
 
+def test_files_are_current_at_once_and_merged_together(spark, scratch, monkeypatch):
+    landing, parts, root = (os.path.join(scratch, x) for x in ("landing", "parts", "state"))
+    land(spark, landing, parts, [0, 1, 2])
+    merges, original = [], RangeTable.replace_ranges
+
+    def failing_once(self, staged):
+        merges.append(staged)
+        if len(merges) == 1:
+            raise RuntimeError("executor lost")  # made-up failure for the test
+        original(self, staged)
+
+    monkeypatch.setattr(RangeTable, "replace_ranges", failing_once)
+    state = IncrementalSales(spark, root, range_width=4)
+    run_to_end(read_feed_stream(spark, landing), state.apply_batch, f"{root}/_checkpoint")
+    rows = [r for r in delivered_rows() if r[7] != "f3.csv"]
+    assert not merges and multiset(state.current_sales()) == multiset(SalesPipeline(raw_tables(spark, sales=rows)).current)
+    with pytest.raises(RuntimeError):
+        state.merge_changes()
+    land(spark, landing, parts, [3])
+    got = jobs.incremental_sale_ingest(spark, landing, root, range_width=4)
+    assert multiset(got) == multiset(SalesPipeline(batch_tables(spark)).current) and len(merges) == 3
+
+
 def test_streaming_city_kpis_equal_batch(spark, scratch):
     landing, parts, root = (os.path.join(scratch, x) for x in ("landing", "parts", "state"))
     land(spark, landing, parts, [0, 1, 2])
