likely_duplicate_customers: shuffle the list of shortened names once, without names

Symptom: the query shuffled 646 MB for 7.5 MB of customers and read 1,045 MB of shuffled data.
Evidence: the names with each character left out, 8.3 million rows for 0.6 million customers, were shuffled twice under different keys and carried the name in every row: 510 of the 646 MB.
Fix: the list holds a hash and a customer id, and is shuffled once and joined with itself. Names are looked up only for the pairs found, and the join has as many partitions as shuffles start with, a number that grows with the tables.
Effect: at 1 GB of input CPU 1399 -> 714 s, shuffle 6.64 -> 2.15 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.30 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 7796 -> 3003 s, shuffle 40.53 -> 14.12 GB, spill 27.97 -> 0.00 GB, read 1.88 -> 1.88 GB, longest task 38 -> 16 s, peak JVM execution memory of a task 1074 -> 336 MB; with hot keys, at 1 GB of input CPU 1615 -> 636 s, shuffle 6.64 -> 2.15 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.30 GB, longest task 22 -> 14 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -8,6 +8,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roastery.session import initial_partitions
+
 
 def plain(names: pa.Array) -> pa.Array:
     """Names without case, accents and superfluous blanks."""
@@ -21,36 +23,47 @@ def plain(names: pa.Array) -> pa.Array:
 def likely_duplicate_customers(customers: DataFrame) -> DataFrame:
     """Pairs of customers of one city whose plain names differ by one character at most.
 
-    Two names that differ in one character are equal without it.  So every
-    name is listed once for each character left out, under a hash, and names
-    meet only where these are equal; no two other names are ever compared.
-    These lists are many times longer than the names they come from, which
-    Spark's estimate of their size leaves out, so the joins are by sorting and
-    no list is sent whole to the driver.  Order: edits, customer_a, customer_b.
+    ``customers`` has one row for each customer_id.  Two names that differ in
+    one character are equal without it.  So every customer is listed under a
+    hash of the whole name and one for each character left out, and customers
+    meet only where these are equal; no two others are ever compared.
+
+    This list is many times longer than the customers, so it holds nothing but
+    hashes and ids, and is shuffled once to be joined with itself.  Names are
+    looked up for the few pairs that it yields, which settles whether they
+    differ by one character or by two.  The joins are by sorting, so no list is
+    sent whole to the driver.  Order: edits, customer_a, customer_b.
     """
     def batch(names: pa.Array) -> pa.Array:
         return plain(names)
 
-    named = customers.where("customer_name IS NOT NULL AND city_id IS NOT NULL").select(
-        "customer_id", "customer_name", "city_id", F.arrow_udf(batch, "string")("customer_name").alias("plain"))
-    spelled = named.select("city_id", "plain").distinct()
-    without = lambda i: F.xxhash64(F.concat(F.left("plain", i - 1), F.substr("plain", i + 1)))
+    def batch_of_pairs(a: pa.Array, b: pa.Array) -> pa.Array:
+        return pa.StructArray.from_arrays([plain(a), plain(b)], ["a", "b"])
+
+    named = customers.where("customer_name IS NOT NULL AND city_id IS NOT NULL").select("customer_id", "customer_name", "city_id")
+    hashed = lambda name: F.xxhash64("city_id", name)
+    without = lambda i: hashed(F.concat(F.left("plain", i - 1), F.substr("plain", i + 1)))
     # Where a letter is doubled, leaving out either one gives the same name; the first stands for both.
     first = lambda i: (i == 1) | (F.substr("plain", i, F.lit(1)) != F.substr("plain", i - 1, F.lit(1)))
     letters = F.when(F.length("plain") > 0, F.sequence(F.lit(1), F.length("plain"))).otherwise(F.array().cast("array<int>"))
-    shorter = spelled.select("city_id", "plain", F.explode(F.transform(letters, lambda i: F.struct(i.alias("at"), without(i).alias("hash"), first(i).alias("first")))).alias("left"))
-    shorter = shorter.select("city_id", "plain", "left.*")
-
-    def sides(df: DataFrame, name: str) -> DataFrame:
-        return df.withColumnsRenamed({"plain": name})
-
-    replaced = sides(shorter, "a").drop("first").join(sides(shorter, "b").drop("first").hint("merge"), ["city_id", "at", "hash"]).where("a < b")
-    added = sides(shorter.where("first"), "b").join(sides(spelled, "a").withColumn("hash", F.xxhash64("a")).hint("merge"), ["city_id", "hash"])
-    near = replaced.select("city_id", "a", "b").union(added.select("city_id", "a", "b")).where(F.levenshtein("a", "b", 1) == 1)
-    # Either name can belong to the customer with the smaller id.
-    pairs = near.select("city_id", F.inline(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))), F.lit(1).alias("edits"))
-    pairs = pairs.union(spelled.select("city_id", "plain", "plain", F.lit(0)))
-    left, right = (named.select("city_id", F.col("plain").alias(side), F.col("customer_id").alias(f"customer_{side}"), F.col("customer_name").alias(f"name_{side}"))
-                   for side in "ab")
-    return (pairs.join(left.hint("merge"), ["city_id", "a"]).join(right.hint("merge"), ["city_id", "b"]).where("customer_a < customer_b")
-            .select("customer_a", "customer_b", "name_a", "name_b", "city_id", "edits").orderBy("edits", "customer_a", "customer_b"))
+    hashes = F.concat(F.array(hashed("plain")), F.transform(F.filter(letters, first), without))
+    listed = (named.select("customer_id", "city_id", F.arrow_udf(batch, "string")("customer_name").alias("plain"))
+              .select("customer_id", F.posexplode(hashes).alias("place", "hash"))
+              .select("hash", "customer_id", (F.col("place") == 0).alias("whole"))
+              # Its rows are so short that partitions joined up by their bytes would hold too many of them to sort.
+              .repartition(initial_partitions(customers.sparkSession), "hash"))
+
+    def side(df: DataFrame, name: str) -> DataFrame:
+        return df.withColumnsRenamed({c: f"{c}_{name}" for c in df.columns if c != "hash"})
+
+    # Equal names meet under all their hashes; only their whole names count.
+    edits = F.when(F.col("whole_a") & F.col("whole_b"), 0).otherwise(1)
+    pairs = side(listed, "a").join(side(listed, "b").hint("merge"), "hash").where("customer_id_a < customer_id_b").select("customer_id_a", "customer_id_b", edits.alias("edits"))
+    both = F.arrow_udf(batch_of_pairs, "a string, b string")("customer_name_a", "customer_name_b")
+    # Cities are compared along with the names. As a further key they would have the names shuffled anew for the second join.
+    differ = F.when(F.col("city_id_a") == F.col("city_id_b"), F.levenshtein("plain.a", "plain.b", 1))
+    return (pairs.join(side(named, "a").hint("merge"), "customer_id_a").join(side(named, "b").hint("merge"), "customer_id_b")
+            .withColumn("plain", both).where(differ == F.col("edits"))
+            .select(F.col("customer_id_a").alias("customer_a"), F.col("customer_id_b").alias("customer_b"), F.col("customer_name_a").alias("name_a"),
+                    F.col("customer_name_b").alias("name_b"), F.col("city_id_a").alias("city_id"), "edits")
+            .orderBy("edits", "customer_a", "customer_b"))

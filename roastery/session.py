@@ -78,6 +78,11 @@ def apply_scale_settings(spark: SparkSession, tables: Iterable[str] = ()) -> Non
     spark.conf.set(INITIAL_PARTITIONS_KEY, max(own, by_size, int(SCALE_SETTINGS[INITIAL_PARTITIONS_KEY])))
 
 
+def initial_partitions(spark: SparkSession) -> int:
+    """The number of partitions that shuffles start with; after ``apply_scale_settings`` it grows with the tables."""
+    return int(spark.conf.get(INITIAL_PARTITIONS_KEY, None) or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def checkpoint_dir(spark: SparkSession) -> str | None:
     """The shared checkpoint folder of the session, or None when unset."""
     value = spark.conf.get(CHECKPOINT_KEY, None)

@@ -4,6 +4,7 @@ import os
 import unicodedata
 from collections import defaultdict
 from datetime import date, timedelta
+from itertools import combinations, product
 
 import pytest
 from pyspark.sql import functions as F
@@ -143,6 +144,26 @@ def test_lookalikes_never_send_lists_of_names_to_the_driver(spark, scratch):
     assert found.count() == 1 and "SortMergeJoin" in plan and "Broadcast" not in plan
 
 
+def test_lookalikes_are_found_once_among_all_short_names(spark):
+    names = ["".join(letters) for n in range(5) for letters in product("ab", repeat=n)]
+    people = [*enumerate(names), *((100 + i, f" {name}") for i, name in enumerate(names[:8]))]
+    unknown = [(200, None, 1), (201, "ab", None), (202, "ab", None), (203, "ab", 2)]
+    customers = spark.createDataFrame([*((i, name, 1) for i, name in people), *unknown], "customer_id long, customer_name string, city_id int")
+    found = lookalikes.likely_duplicate_customers(customers).collect()
+    expected = [(edits(x.strip(), y.strip()), a, b) for (a, x), (b, y) in combinations(people, 2) if edits(x.strip(), y.strip()) < 2]
+    assert [(r.edits, r.customer_a, r.customer_b) for r in found] == sorted(expected)
+
+
+def test_lookalikes_shuffle_the_list_of_shortened_names_once(spark):
+    customers = spark.range(9).selectExpr("id AS customer_id", "concat('Ana', id) AS customer_name", "int(id % 2) AS city_id")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # so that the plan shows at once what is used again
+    try:
+        plan = lookalikes.likely_duplicate_customers(customers)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert plan.count("Generate ") == 1 and plan.count("ReusedExchange ") == 2  # the list and the names
+
+
 def test_forecast_holds_against_what_happened_and_sees_no_future(spark, small):
     days = jobs.sales_report(spark, small).transform(buyers.purchase_days).cache()
     day = days.agg(F.max("sale_date")).first()[0] - timedelta(89)
