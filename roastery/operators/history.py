@@ -34,8 +34,9 @@ def version_changes(older: DataFrame, newer: DataFrame, range_width: int = RANGE
 
     Both tables have one row per sale.  They are first compared by a digest
     for each range of sale ids; only the sales of ranges that differ are then
-    joined.  change is added, removed or changed; changed_columns names the
-    columns that differ, and the others hold the newer values.  Order: sale_id.
+    read again and joined.  change is added, removed or changed;
+    changed_columns names the columns that differ, and the others hold the
+    newer values.  Order: sale_id.
     """
     part = F.floor(F.col("sale_id") / range_width)
     older, newer = (df.select("sale_id", *VALUES, part.alias("part")) for df in (older, newer))
@@ -43,12 +44,16 @@ def version_changes(older: DataFrame, newer: DataFrame, range_width: int = RANGE
 
     def digests(df: DataFrame, side: str) -> DataFrame:
         return df.groupBy(F.col("part").alias(f"{side}_part")).agg(
-            F.struct(F.count(F.lit(1)), F.bit_xor(digest), F.sum(F.shiftright(digest, 8).cast("decimal(38,0)"))).alias(side))
+            F.struct(F.count(F.lit(1)), F.bit_xor(digest), F.sum(F.shiftright(digest, 8).cast("decimal(38,0)")),
+                     F.min("sale_id").alias("first")).alias(side))
 
     differing = (digests(older, "old").join(digests(newer, "new"), F.col("old_part") == F.col("new_part"), "full")
-                 .where(~F.col("old").eqNullSafe(F.col("new"))).select(F.coalesce("old_part", "new_part").alias("part")))
+                 .where(~F.col("old").eqNullSafe(F.col("new"))))
+    # Mostly the latest sales differ. Parquet skips those before them, as far as the stored sales are in order of their ids.
+    first = differing.agg(F.min(F.least("old.first", "new.first"))).scalar()
     # One row for each range, so both tables meet it without a shuffle.
-    old, new = (df.join(F.broadcast(differing), "part", "left_semi").select("sale_id", F.struct(*VALUES).alias(side))
+    parts = F.broadcast(differing.select(F.coalesce("old_part", "new_part").alias("part")))
+    old, new = (df.where(F.col("sale_id") >= first).join(parts, "part", "left_semi").select("sale_id", F.struct(*VALUES).alias(side))
                 for df, side in ((older, "old"), (newer, "new")))
     changed = F.filter(F.array(*[F.when(~F.col(f"old.{c}").eqNullSafe(F.col(f"new.{c}")), c) for c in VALUES]), F.isnotnull)
     change = F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed").otherwise("changed")

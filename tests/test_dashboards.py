@@ -91,6 +91,24 @@ def test_sales_of_both_versions_are_shuffled_only_to_be_compared(spark):
     assert semi and all("BroadcastHashJoin" in line for line in semi)
 
 
+def test_unchanged_sales_before_the_first_change_are_not_read_again(spark, scratch):
+    columns = ["id AS sale_id", *[f"id AS {c}" for c in history.VALUES]]
+    older, newer = (store(spark.range(n).selectExpr(*columns), f"{scratch}/{n}") for n in (90, 95))
+    changes = history.version_changes(older, newer, range_width=10)
+    plan = changes._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("GreaterThanOrEqual(sale_id,ScalarSubquery") == 2
+    assert [(r.sale_id, r.change) for r in changes.collect()] == [(i, "added") for i in range(90, 95)]
+
+
+def test_changes_of_empty_tables_and_odd_ids(spark):
+    columns = ["sale_id", *[f"1 AS {c}" for c in history.VALUES]]
+    ids = spark.createDataFrame([(None,), (-(2**63),), (-1,), (2**63 - 1,)], "sale_id long").selectExpr(*columns)
+    none = ids.where("false")
+    for older, newer, change in ((none, ids, "added"), (ids, none, "removed")):
+        assert [(r.sale_id, r.change) for r in history.version_changes(older, newer).collect()] == [(i, change) for i in (-(2**63), -1, 2**63 - 1)]
+    assert history.version_changes(none, none).count() == history.version_changes(ids, ids).count() == 0
+
+
 def test_preview_sorts_dates_and_ids_alone(spark, scratch, monkeypatch):
     plans = []
 
