@@ -57,6 +57,7 @@ def version_changes(older: DataFrame, newer: DataFrame, range_width: int = RANGE
                 for df, side in ((older, "old"), (newer, "new")))
     changed = F.filter(F.array(*[F.when(~F.col(f"old.{c}").eqNullSafe(F.col(f"new.{c}")), c) for c in VALUES]), F.isnotnull)
     change = F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed").otherwise("changed")
+    # Sorting reads its input twice, first to find the bounds of its partitions. So the few changes are shuffled before, not joined twice.
     return (old.join(new, "sale_id", "full").where(~F.col("old").eqNullSafe(F.col("new")))
             .select("sale_id", change.alias("change"), F.when(change == "changed", changed).otherwise(F.array().cast("array<string>")).alias("changed_columns"), "new.*")
-            .orderBy("sale_id"))
+            .repartition("sale_id").orderBy("sale_id"))

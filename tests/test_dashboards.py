@@ -100,6 +100,13 @@ def test_unchanged_sales_before_the_first_change_are_not_read_again(spark, scrat
     assert [(r.sale_id, r.change) for r in changes.collect()] == [(i, "added") for i in range(90, 95)]
 
 
+def test_versions_are_joined_once_before_changes_are_sorted(spark):
+    sales = spark.range(10).selectExpr("id AS sale_id", *[f"id AS {c}" for c in history.VALUES])
+    plan = history.version_changes(sales, sales)._jdf.queryExecution().executedPlan().toString()
+    between = plan[plan.index("rangepartitioning(sale_id"):plan.index("FullOuter")]
+    assert between.count("Exchange hashpartitioning(sale_id") == 1
+
+
 def test_changes_of_empty_tables_and_odd_ids(spark):
     columns = ["sale_id", *[f"1 AS {c}" for c in history.VALUES]]
     ids = spark.createDataFrame([(None,), (-(2**63),), (-1,), (2**63 - 1,)], "sale_id long").selectExpr(*columns)
